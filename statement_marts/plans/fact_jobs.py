@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statement_marts.operators import analysis, facts as fact_ops, growth, marts, metrics
 from statement_marts.sources import staging
-from statement_marts.sources.tables import FACT_COLUMNS, new_run_folder, read_table
+from statement_marts.sources.tables import FACT_COLUMNS, new_run_folder, read_table, shared_folder
 
 
 def _staged(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,6 +155,7 @@ def run_distinct_staging_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the staging table without exact repeats, keeping each fact's
     earliest load time."""
     name, path = _seeded_staging(spark, folder, "distinct_staging_facts")
+    shared_folder(spark)
     deduped = fact_ops.distinct_facts(spark.table(name)).checkpoint()
     (deduped.withColumn("YearMonth", F.year("Date") * 100 + F.month("Date"))
      .select(*staging.STAGING_COLUMNS)

@@ -8,6 +8,7 @@ Parquet scans show PushedFilters and a pruned ReadSchema.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -85,12 +86,16 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for lineage cuts and job output.
 
     It is the folder named by spark.checkpoint.dir (or set with
-    SparkContext.setCheckpointDir). A job that needs to write intermediate
-    tables must not fall back to a machine-local folder, so this raises
-    when none is configured.
+    SparkContext.setCheckpointDir). On a cluster a job must not fall back to
+    a machine-local folder, so this raises when none is configured; only a
+    local-mode session, where the local disk is the shared disk, gets a
+    fresh temporary folder of its own.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    folder = conf or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="statement-marts-"))
+        folder = sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder "
