@@ -3,7 +3,7 @@ header date inference, file-name keys and rounded ratios."""
 
 from statement_marts.functions.dates import (
     DATE_FORMATS,
-    parse_period_dates,
+    with_period_dates,
     year_month,
 )
 from statement_marts.functions.ratios import growth, safe_ratio
@@ -27,11 +27,11 @@ __all__ = [
     "is_amount_token",
     "normalize_label",
     "parse_amount",
-    "parse_period_dates",
     "quarter_end",
     "report_name_parts",
     "rule_key",
     "safe_ratio",
     "trim_ws",
+    "with_period_dates",
     "year_month",
 ]

@@ -3,112 +3,88 @@
 Statement headers carry two dates as text in one of several styles. The style
 is not declared anywhere, so it is inferred per sheet from the first date:
 the first format in DATE_FORMATS that parses it completely is applied to
-both dates. Each format is a regular expression whose groups give day,
-month and year; the parts are validated by casting an ISO date string, so an
-impossible date (31 June) does not parse.
+both dates. yyyy is exactly four digits, yy means 20yy, and day and month
+may have one or two digits. The parser is strict, so an impossible date
+(31 June) does not parse.
+
+Each text is classified by its shape (digits written as 9, letters as a),
+which a fixed table maps to the formats that shape allows; Spark's strict
+parser then reads the text. This keeps the expression to a handful of calls
+per text, however many formats there are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statement_marts.functions.text import trim_ws
 
-_D = r"([0-9]{1,2})"
-_Y4 = r"([0-9]{4})"
-_Y2 = r"([0-9]{2})"
-_TIME = r" ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})"
-
-# English month abbreviations, January first.
-MONTH_ABBREVIATIONS = ("jan", "feb", "mar", "apr", "may", "jun",
-                       "jul", "aug", "sep", "oct", "nov", "dec")
-
-# (name, pattern, order of the day/month/year groups). The order of this
-# list is the order in which formats are tried on the first header date.
-DATE_FORMATS: list[tuple[str, str, str]] = [
-    ("yyyy-MM-dd", rf"^{_Y4}-{_D}-{_D}$", "ymd"),
-    ("yyyy-MM-dd HH:mm:ss", rf"^{_Y4}-{_D}-{_D}{_TIME}$", "ymd"),
-    ("M/d/yyyy", rf"^{_D}/{_D}/{_Y4}$", "mdy"),
-    ("d/M/yyyy", rf"^{_D}/{_D}/{_Y4}$", "dmy"),
-    ("M.d.yyyy", rf"^{_D}[.]{_D}[.]{_Y4}$", "mdy"),
-    ("d.M.yyyy", rf"^{_D}[.]{_D}[.]{_Y4}$", "dmy"),
-    ("M-d-yyyy", rf"^{_D}-{_D}-{_Y4}$", "mdy"),
-    ("d-M-yyyy", rf"^{_D}-{_D}-{_Y4}$", "dmy"),
-    ("M/d/yy", rf"^{_D}/{_D}/{_Y2}$", "mdy"),
-    ("d/M/yy", rf"^{_D}/{_D}/{_Y2}$", "dmy"),
-    ("M.d.yy", rf"^{_D}[.]{_D}[.]{_Y2}$", "mdy"),
-    ("d.M.yy", rf"^{_D}[.]{_D}[.]{_Y2}$", "dmy"),
-    ("M-d-yy", rf"^{_D}-{_D}-{_Y2}$", "mdy"),
-    ("d-M-yy", rf"^{_D}-{_D}-{_Y2}$", "dmy"),
-    ("d MMM yyyy", rf"^{_D} ([A-Za-z]{{3}}) {_Y4}$", "dby"),
+# Formats in the order they are tried on the first header date.
+DATE_FORMATS = [
+    "yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss",
+    "M/d/yyyy", "d/M/yyyy", "M.d.yyyy", "d.M.yyyy", "M-d-yyyy", "d-M-yyyy",
+    "M/d/yy", "d/M/yy", "M.d.yy", "d.M.yy", "M-d-yy", "d-M-yy",
+    "d MMM yyyy",
 ]
 
-
-def _month_from_abbreviation(text: Column) -> Column:
-    lowered = F.lower(text)
-    expr = None
-    for i, name in enumerate(MONTH_ABBREVIATIONS, start=1):
-        expr = (F.when(lowered == name, F.lit(i)) if expr is None
-                else expr.when(lowered == name, F.lit(i)))
-    return expr
-
-
-def _parse_with(text: Column, pattern: str, order: str) -> Column:
-    """Date from text under one format, NULL when it does not parse whole."""
-    g = [F.regexp_extract(text, pattern, i) for i in range(1, 4)]
-    if order == "ymd":
-        year, month, day = g[0], g[1], g[2]
-    elif order == "mdy":
-        month, day, year = g[0], g[1], g[2]
-    elif order == "dmy":
-        day, month, year = g[0], g[1], g[2]
-    else:  # day, month abbreviation, year
-        day, year = g[0], g[2]
-        month = _month_from_abbreviation(g[1]).cast("string")
-    if pattern.endswith(rf"{_Y2}$"):
-        year = F.concat(F.lit("20"), year)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    ok = F.coalesce(text.rlike(pattern), F.lit(False))
-    if pattern.endswith(rf"{_TIME}$"):
-        hh = F.regexp_extract(text, pattern, 4).cast("int")
-        mi = F.regexp_extract(text, pattern, 5).cast("int")
-        ss = F.regexp_extract(text, pattern, 6).cast("int")
-        ok = ok & (hh <= 23) & (mi <= 59) & (ss <= 59)
-    return F.when(ok, iso.try_cast("date"))
-
-
-def date_format_index(date1_text: Column) -> Column:
-    """Index in DATE_FORMATS of the first format that parses the text."""
-    text = trim_ws(date1_text)
-    expr = None
-    for i, (_, pattern, order) in enumerate(DATE_FORMATS):
-        parsed = _parse_with(text, pattern, order)
-        expr = (F.when(parsed.isNotNull(), F.lit(i)) if expr is None
-                else expr.when(parsed.isNotNull(), F.lit(i)))
-    return expr
-
-
-def parse_with_format(text: Column, format_index: Column) -> Column:
-    """Parse text with the format chosen by date_format_index."""
-    t = trim_ws(text)
-    expr = None
-    for i, (_, pattern, order) in enumerate(DATE_FORMATS):
-        parsed = _parse_with(t, pattern, order)
-        expr = (F.when(format_index == i, parsed) if expr is None
-                else expr.when(format_index == i, parsed))
-    return expr
-
-
-def parse_period_dates(date1_text: Column | str, date2_text: Column | str) -> tuple[Column, Column]:
-    """Both header dates of a sheet, parsed with the format of the first.
-
-    Returns (date1, date2); either is NULL when its text does not parse.
+def _signatures() -> dict[str, tuple[str, str | None]]:
+    """Shape signature (digits as 9, letters as a) -> (first format, second
+    format). Numeric day/month shapes read month first, then day first,
+    as in DATE_FORMATS; other shapes have one format."""
+    one_or_two = ("9", "99")
+    table: dict[str, tuple[str, str | None]] = {}
+    for m in one_or_two:
+        for d in one_or_two:
+            table[f"9999-{m}-{d}"] = ("yyyy-M-d", None)
+            for hh in one_or_two:
+                for mi in one_or_two:
+                    for ss in one_or_two:
+                        table[f"9999-{m}-{d} {hh}:{mi}:{ss}"] = ("yyyy-M-d H:m:s", None)
+            for sep in "/.-":
+                for year, pattern in (("9999", "yyyy"), ("99", "yy")):
+                    table[f"{m}{sep}{d}{sep}{year}"] = (f"M{sep}d{sep}{pattern}", f"d{sep}M{sep}{pattern}")
+    for d in one_or_two:
+        table[f"{d} aaa 9999"] = ("d MMM yyyy", None)
+    return table
+
+
+_FORMATS_BY_SIGNATURE = _signatures()
+
+
+def _formats(text: Column) -> Column:
+    """struct(first, second): the formats a text's shape allows, or NULL."""
+    signature = F.regexp_replace(F.regexp_replace(text, "[0-9]", "9"), "[A-Za-z]", "a")
+    table = F.create_map(*[
+        item for sig, (p1, p2) in _FORMATS_BY_SIGNATURE.items()
+        for item in (F.lit(sig), F.struct(F.lit(p1).alias("first"), F.lit(p2).cast("string").alias("second")))
+    ])
+    return F.try_element_at(table, signature)
+
+
+def _parse(text: Column, pattern: Column) -> Column:
+    return F.call_function("try_to_date", text, pattern)
+
+
+def with_period_dates(df: DataFrame, date1_text: str, date2_text: str,
+                      date1: str = "date1", date2: str = "date2") -> DataFrame:
+    """Add both header dates of each row: date1 under the first format that
+    parses it, date2 under that same format (NULL when it does not parse).
+
+    A text's shape (its characters with digits as 9 and letters as a) picks
+    its candidate formats from a fixed table; the strict parser then checks
+    the values, so 31/06/2025 does not parse.
     """
-    d1 = F.col(date1_text) if isinstance(date1_text, str) else date1_text
-    d2 = F.col(date2_text) if isinstance(date2_text, str) else date2_text
-    idx = date_format_index(d1)
-    return parse_with_format(d1, idx), parse_with_format(d2, idx)
+    t1, t2 = trim_ws(F.col(date1_text)), trim_ws(F.col(date2_text))
+    df = df.withColumns({"__t1": t1, "__t2": t2})
+    df = df.withColumns({"__f1": _formats(F.col("__t1")), "__f2": _formats(F.col("__t2"))})
+    df = df.withColumn("__m1", _parse(F.col("__t1"), F.col("__f1.first")))
+    chosen = F.when(F.col("__m1").isNotNull(), F.col("__f1.first")).otherwise(F.col("__f1.second"))
+    df = df.withColumn("__p", chosen)
+    df = df.withColumn(date1, F.coalesce(F.col("__m1"), _parse(F.col("__t1"), F.col("__f1.second"))))
+    same_shape = F.col("__f2.first") == F.col("__f1.first")
+    df = df.withColumn(date2, F.when(F.col(date1).isNotNull() & same_shape, _parse(F.col("__t2"), F.col("__p"))))
+    return df.drop("__t1", "__t2", "__f1", "__f2", "__m1", "__p")
 
 
 def year_month(date: Column | str) -> Column:

@@ -1,0 +1,65 @@
+"""Bounded-memory frequency summaries.
+
+frequent_row_labels_approx counts labels with a mergeable heavy-hitters
+summary instead of an exact grouping: each task keeps at most a fixed
+number of counters per statement type (Misra-Gries reduction while it
+reads, then a cut to the top `capacity`), and the per-task summaries are
+merged by summing. Each step under-counts an item by at most N_task /
+capacity, so a merged estimate is within 2 * N / capacity of the truth,
+and the shuffle carries at most capacity rows per type and task whatever
+the vocabulary size.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+SUMMARY_SCHEMA = "stype string, label_norm string, n long"
+
+
+def _reduce(counts: dict, keep: int) -> dict:
+    """Misra-Gries step: subtract the (keep+1)-th largest count from all."""
+    if len(counts) <= keep:
+        return counts
+    cut = sorted(counts.values(), reverse=True)[keep]
+    return {key: c - cut for key, c in counts.items() if c > cut}
+
+
+def summarize_partition(capacity: int):
+    """A mapInPandas function that summarises one task's labels."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        per_type: dict[str, dict] = {}
+        for batch in batches:
+            grouped = batch.groupby(["stype", "label_norm"], sort=False).size()
+            for (stype, label), n in grouped.items():
+                counts = per_type.setdefault(stype, {})
+                counts[label] = counts.get(label, 0) + int(n)
+            for stype, counts in per_type.items():
+                if len(counts) > 4 * capacity:
+                    per_type[stype] = _reduce(counts, 2 * capacity)
+        rows = []
+        for stype, counts in per_type.items():
+            top = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:capacity]
+            rows.extend((stype, label, n) for label, n in top)
+        yield pd.DataFrame(rows, columns=["stype", "label_norm", "n"])
+
+    return run
+
+
+def frequent_items_approx(labels: DataFrame, k: int = 20, capacity: int = 10000) -> DataFrame:
+    """Estimated k most frequent label_norm per stype: (stype, label_norm,
+    occurrences). labels has columns stype and label_norm."""
+    # Ship this module's code with the task, so executors need no install.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    partial = labels.select("stype", "label_norm").mapInPandas(summarize_partition(capacity), SUMMARY_SCHEMA)
+    merged = partial.groupBy("stype", "label_norm").agg(F.sum("n").alias("occurrences"))
+    w = Window.partitionBy("stype").orderBy(F.desc("occurrences"), F.asc("label_norm"))
+    return (merged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+            .select("stype", "label_norm", F.col("occurrences").cast("bigint").alias("occurrences")))
