@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 
 # The whitespace characters Python's str.strip() and str.split() treat as
 # whitespace: ASCII controls, the separators U+001C..U+001F, NEL, no-break
-# space and the Unicode space separators. Written with \x{..} escapes, which
-# both Java regular expressions and RE2 (DuckDB) accept.
+# space and the Unicode space separators. WS_CLASS is the same set as a
+# regular expression class with \x{..} escapes, which both Java regular
+# expressions and RE2 (DuckDB) accept.
+WS_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 WS_CLASS = (
     r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 )
+# Unicode White_Space lacks U+001C..U+001F, which Python also splits on; they
+# are mapped to spaces before (?U)\s is used.
+_SEPARATOR_CONTROLS = "\x1c\x1d\x1e\x1f"
 
 # An amount token after ASCII spaces and commas are removed: an optional
 # leading minus, then digits, optionally inside one pair of parentheses.
@@ -50,7 +59,13 @@ def _col(c: Column | str) -> Column:
 
 def trim_ws(c: Column | str) -> Column:
     """Strip leading and trailing Unicode whitespace (no-break spaces too)."""
-    return F.regexp_replace(_col(c), f"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.btrim(_col(c), F.lit(WS_CHARS))
+
+
+def collapse_ws(c: Column | str) -> Column:
+    """Replace every run of Unicode whitespace by one space."""
+    unified = F.translate(_col(c), _SEPARATOR_CONTROLS, " " * len(_SEPARATOR_CONTROLS))
+    return F.regexp_replace(unified, r"(?U)\s+", " ")
 
 
 def normalize_label(c: Column | str) -> Column:
@@ -67,8 +82,7 @@ def normalize_label(c: Column | str) -> Column:
     s = F.replace(s, F.lit("."), F.lit(""))
     s = F.replace(s, F.lit("+/-"), F.lit(""))
     s = F.replace(s, F.lit("±"), F.lit(""))
-    s = F.regexp_replace(s, f"{WS_CLASS}+", " ")
-    return F.coalesce(trim_ws(s), F.lit(""))
+    return F.coalesce(F.trim(collapse_ws(s)), F.lit(""))
 
 
 def is_amount_token(c: Column | str) -> Column:

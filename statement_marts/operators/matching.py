@@ -16,10 +16,10 @@ As Spark operations:
 1. Every token gets its normal form, its amount flag and the next two amount
    tokens after it (v1, v2). Those come from a running 'last non-null' over
    the sheet in reverse order, which is linear in the sheet length.
-2. A sliding frame of K tokens (K = the most words any label has; a label of
-   n words spans at most n tokens, since every piece holds a word) gives
-   each possible start its look-ahead. Only starts whose normal form is a
-   word prefix of a label are expanded, and their prefixes are joined to the
+2. K - 1 lead() columns (K = the most words any label has; a label of n
+   words spans at most n tokens, since every piece holds a word) give each
+   possible start its look-ahead. Only starts whose normal form is a word
+   prefix of a label are expanded, and their prefixes are joined to the
    labels: these are the label candidates.
 3. Which candidates the scan accepts depends on the last accepted one, so a
    fold runs over each sheet's candidates, sorted by start (a few per sheet,
@@ -85,6 +85,10 @@ def with_amount_lookahead(body: DataFrame) -> DataFrame:
     )
 
 
+# Stands for an amount token in a look-ahead; never equal to a normal form.
+AMOUNT_MARK = "\u0000"
+
+
 def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     """Where a configured label starts, alone or wrapped over up to k tokens.
 
@@ -92,41 +96,44 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     with_amount_lookahead. Returns one row per (file_id, sheet, start) with
     the shortest match: end, label_norm, indicator, and the amounts v1, v2
     and resume position that follow the end.
+
+    The look-ahead is k - 1 lead() columns in the sheet's sorted partition.
+    The tokens inside a label after its start are never amounts, so the two
+    amounts after the end are the two after the start: v1 and v2 come from
+    the start row.
     """
-    ahead = Window.partitionBy(*SHEET_KEY).orderBy("pos").rowsBetween(0, k - 1)
-    piece = F.struct(F.col("norm").alias("norm"), F.col("is_amt").alias("amt"),
-                     F.col("a1").alias("a1"), F.col("a2").alias("a2"))
-    window_df = body.withColumn("_ahead", F.collect_list(piece).over(ahead))
-    starts = window_df.join(
+    w = Window.partitionBy(*SHEET_KEY).orderBy("pos")
+    piece = F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm"))
+    ahead = F.array(F.col("norm"), *[F.lead(piece, d).over(w) for d in range(1, k)])
+    with_ahead = body.select("file_id", "file_name", "sheet", "pos", "norm", "a1", "a2", ahead.alias("_ahead"))
+    starts = with_ahead.join(
         label_prefixes(labels).withColumnRenamed("prefix", "norm"),
         ["file_name", "sheet", "norm"], "left_semi")
     ahead_col = F.col("_ahead")
-    after = F.slice(ahead_col, 2, k)
-    first_amount = F.array_position(F.transform(after, lambda p: p["amt"]), True)
-    usable = F.when(first_amount == 0, ahead_col).otherwise(F.slice(ahead_col, 1, first_amount))
+    stop = F.transform(F.slice(ahead_col, 2, max(k - 1, 1)), lambda p: F.coalesce(p == AMOUNT_MARK, F.lit(True)))
+    first_stop = F.array_position(stop, True)
+    usable = F.when(first_stop == 0, ahead_col).otherwise(F.slice(ahead_col, 1, first_stop))
+    if k == 1:
+        usable = F.slice(ahead_col, 1, 1)
     prefixes = F.transform(
         F.sequence(F.lit(1), F.size(usable)),
-        lambda j: F.struct(
-            (j - 1).alias("d"),
-            F.array_join(F.transform(F.slice(usable, 1, j), lambda p: p["norm"]), " ").alias("label_norm"),
-            F.element_at(usable, j)["a1"].alias("a1"),
-            F.element_at(usable, j)["a2"].alias("a2"),
-        ),
+        lambda j: F.struct((j - 1).alias("d"), F.array_join(F.slice(usable, 1, j), " ").alias("label_norm")),
     )
-    tried = starts.select("file_id", "file_name", "sheet", F.col("pos").alias("start"),
+    tried = starts.select("file_id", "file_name", "sheet", F.col("pos").alias("start"), "a1", "a2",
                           F.explode(prefixes).alias("p"))
-    tried = tried.select("file_id", "file_name", "sheet", "start", "p.d", "p.label_norm", "p.a1", "p.a2")
+    tried = tried.select("file_id", "file_name", "sheet", "start", "a1", "a2", "p.d", "p.label_norm")
     hits = tried.join(labels, ["file_name", "sheet", "label_norm"])
-    best = F.min_by(F.struct("d", "label_norm", "indicator", "a1", "a2"), F.col("d"))
+    best = F.min_by(F.struct("d", "label_norm", "indicator"), F.col("d"))
     return (
-        hits.groupBy("file_id", "file_name", "sheet", "start").agg(best.alias("b"))
+        hits.groupBy("file_id", "file_name", "sheet", "start")
+        .agg(best.alias("b"), F.first("a1").alias("a1"), F.first("a2").alias("a2"))
         .select(
             "file_id", "file_name", "sheet", "start",
             (F.col("start") + F.col("b.d")).cast("int").alias("end"),
             "b.label_norm", "b.indicator",
-            F.coalesce(F.col("b.a1.token"), F.lit("0")).alias("v1"),
-            F.coalesce(F.col("b.a2.token"), F.lit("0")).alias("v2"),
-            F.coalesce(F.col("b.a2.pos").cast("long") + 1, F.lit(END_OF_SHEET)).alias("resume"),
+            F.coalesce(F.col("a1.token"), F.lit("0")).alias("v1"),
+            F.coalesce(F.col("a2.token"), F.lit("0")).alias("v2"),
+            F.coalesce(F.col("a2.pos").cast("long") + 1, F.lit(END_OF_SHEET)).alias("resume"),
         )
     )
 

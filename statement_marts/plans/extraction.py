@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,6 +37,14 @@ class Extraction:
     matches: DataFrame          # accepted matches, with seq
     extracted: DataFrame        # EXTRACTED_COLUMNS
 
+    def keep_tokens(self) -> None:
+        """Keep the token stream (memory, spilling to disk) while several
+        outputs are written from it; lost blocks are recomputed."""
+        self.tokens.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def release(self) -> None:
+        self.tokens.unpersist()
+
 
 def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame) -> Extraction:
     """Plan the extraction of every configured sheet of every accepted report."""
@@ -84,19 +93,19 @@ def facts_from_extracted(extracted: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def cleaned_rows(ex: Extraction) -> DataFrame:
+def cleaned_rows(routed_sheets: DataFrame, headers: DataFrame, extracted: DataFrame) -> DataFrame:
     """The cleaned one-column sheets: 'Results', the two header date texts,
     then (indicator, v1, v2) per accepted match in scan order. Every
     configured sheet gets one; a sheet under three tokens keeps 'Results'
     only. Columns file_id, file_name, sheet, row, text."""
-    configured = ex.routed_sheets.where(F.col("status") == "configured").select("file_id", "file_name", "sheet")
-    head = configured.join(ex.headers, ["file_id", "sheet"], "left").select(
+    configured = routed_sheets.where(F.col("status") == "configured").select("file_id", "file_name", "sheet")
+    head = configured.join(headers, ["file_id", "sheet"], "left").select(
         "file_id", "file_name", "sheet",
         F.when(F.col("status") != "short",
                F.array(F.lit("Results"), F.col("date1_text"), F.col("date2_text")))
         .otherwise(F.array(F.lit("Results"))).alias("cells"))
     head = head.select("file_id", "file_name", "sheet", F.posexplode("cells").alias("row", "text"))
-    body = ex.matches.select(
+    body = extracted.select(
         "file_id", "file_name", "sheet", "seq",
         F.posexplode(F.array("indicator", "v1", "v2")).alias("slot", "text"))
     body = body.select("file_id", "file_name", "sheet",
@@ -104,12 +113,14 @@ def cleaned_rows(ex: Extraction) -> DataFrame:
     return head.withColumn("row", F.col("row").cast("int")).unionByName(body)
 
 
-def quarantine(report_files: DataFrame, cells: DataFrame, ex: Extraction) -> DataFrame:
+def quarantine(report_files: DataFrame, cells: DataFrame, ex: Extraction,
+               headers: DataFrame | None = None) -> DataFrame:
     """Every file and sheet the load skips or refuses, with a reason.
 
     Files: 'not a workbook' (not '.xlsx') and 'no rule entry'. Sheets of
     accepted reports that hold at least one cell: 'no rule' and 'no label
-    list' from routing, 'short' and 'bad date' from the header.
+    list' from routing, 'short' and 'bad date' from the header. headers may
+    be given when they are already stored.
     """
     not_workbook = report_files.where(~is_workbook_name("file_name")).select(
         "file_id", "file_name", F.lit(None).cast("string").alias("sheet"),
@@ -120,7 +131,8 @@ def quarantine(report_files: DataFrame, cells: DataFrame, ex: Extraction) -> Dat
     skipped = (ex.routed_sheets.where(F.col("status") != "configured")
                .join(present, ["file_id", "sheet"], "left_semi")
                .select("file_id", "file_name", "sheet", F.col("status").alias("reason")))
-    bad_header = (ex.headers.where(F.col("status").isin("short", "bad date"))
+    headers = ex.headers if headers is None else headers
+    bad_header = (headers.where(F.col("status").isin("short", "bad date"))
                   .join(ex.routed_sheets.select("file_id", "sheet", "file_name"), ["file_id", "sheet"])
                   .select("file_id", "file_name", "sheet", F.col("status").alias("reason")))
     return not_workbook.unionByName(unlisted).unionByName(skipped).unionByName(bad_header).distinct()

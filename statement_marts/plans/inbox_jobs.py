@@ -165,17 +165,21 @@ def run_label_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Extract configured line items from every routed sheet.
 
-    Besides the extracted rows it stores, under one run folder: the rejects
-    (with reasons), the cleaned sheets of every report (replacing that
-    report's earlier output) and the triple counts per cleaned sheet.
+    Besides the extracted rows it stores, under one run folder: the sheet
+    headers, the rejects (with reasons), the cleaned sheets of every report
+    (replacing that report's earlier output) and the triple counts per
+    cleaned sheet. The token stream is computed once for all of them.
     """
     report_files, cells, rule_entries = _inputs(spark, folder)
     out = new_run_folder(spark, "extract_indicators")
     ex = X.extract(report_files, cells, rule_entries)
+    ex.keep_tokens()
+    sinks.overwrite_table(ex.headers, f"{out}/headers")
     sinks.overwrite_table(ex.extracted, f"{out}/extracted")
-    extracted = spark.read.parquet(f"{out}/extracted")
-    sinks.overwrite_table(X.quarantine(report_files, cells, ex), f"{out}/rejects")
-    sinks.write_per_report(X.cleaned_rows(ex), f"{out}/cleaned")
+    ex.release()
+    headers, extracted = spark.read.parquet(f"{out}/headers"), spark.read.parquet(f"{out}/extracted")
+    sinks.overwrite_table(X.quarantine(report_files, cells, ex, headers), f"{out}/rejects")
+    sinks.write_per_report(X.cleaned_rows(ex.routed_sheets, headers, extracted), f"{out}/cleaned")
     cleaned = spark.read.parquet(f"{out}/cleaned")
     sinks.overwrite_table(reshape.extraction_counts(cleaned), f"{out}/extraction_counts")
     return extracted.select(*X.EXTRACTED_COLUMNS)
@@ -250,10 +254,21 @@ def run_load_cleaned_facts(spark: SparkSession, folder: str) -> DataFrame:
 def load_reports(spark: SparkSession, report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
                  staging_name: str, out: str) -> None:
     """Extract a set of delivered workbooks and append their facts to a
-    staging table; rejected files and sheets go to '<out>/rejects'."""
+    staging table; rejected files and sheets go to '<out>/rejects'.
+
+    Headers and extracted line items are stored under out first, so the
+    token stream is computed once and the facts, the rejects and any retry
+    read the stored rows.
+    """
     ex = X.extract(report_files, cells, rule_entries)
-    sinks.append_table(X.quarantine(report_files, cells, ex), f"{out}/rejects")
-    staging.append_facts(spark, staging_name, X.facts_from_extracted(ex.extracted, ex.headers))
+    run = f"{out}/load-{uuid.uuid4().hex[:8]}"
+    ex.keep_tokens()
+    sinks.overwrite_table(ex.headers, f"{run}/headers")
+    sinks.overwrite_table(ex.extracted, f"{run}/extracted")
+    ex.release()
+    headers, extracted = spark.read.parquet(f"{run}/headers"), spark.read.parquet(f"{run}/extracted")
+    sinks.append_table(X.quarantine(report_files, cells, ex, headers), f"{out}/rejects")
+    staging.append_facts(spark, staging_name, X.facts_from_extracted(extracted, headers))
 
 
 def run_reports_to_staging(spark: SparkSession, folder: str) -> DataFrame:
