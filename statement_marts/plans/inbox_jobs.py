@@ -298,73 +298,93 @@ LOG_SCHEMA = T.StructType([
     T.StructField("file_id", T.LongType()),
     T.StructField("load_id", T.StringType()),
 ])
+LANDING_SCHEMA = T.StructType(staging.STAGING_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
 
 
 class LoadStopped(RuntimeError):
     """Raised to stop a restartable load part-way (used to test restarts)."""
 
 
-def load_inbox_restartable(spark: SparkSession, report_files: DataFrame, cells: DataFrame,
-                           rule_entries: DataFrame, root: str, files_per_chunk: int = 200_000,
-                           stop_after_chunks: int | None = None) -> DataFrame:
-    """Load accepted workbooks so that a stop at any point and a restart
-    give each workbook's facts exactly once.
-
-    Under root: 'landing' holds facts partitioned by load_id (one id per
-    attempt at a chunk of files), 'committed' is the log of (file_id,
-    load_id) pairs. A chunk's facts are written first and its log entries
-    after, in one small write; facts whose load_id is not in the log are
-    never visible. A restart loads only files without a log entry, under a
-    new load_id, so a file is never loaded twice and never half.
-    Pending files are split into chunks of about files_per_chunk: a chunk is
-    the unit of commit, so a stop loses at most one chunk's work. Returns
-    the visible facts.
+def load_reports_once(spark: SparkSession, reports: DataFrame, cells: DataFrame, rule_entries: DataFrame,
+                      root: str, load_id: str, stop_before_commit: bool = False) -> None:
+    """Load a set of delivered workbooks under one load id, all or nothing.
+
+    Under root: 'landing' holds facts partitioned by load_id and YearMonth,
+    'rejects' the refused files and sheets by load_id, 'committed' the log of
+    (file_id, load_id). Facts and rejects are written first, replacing any
+    rows an earlier attempt left under the same load_id; the log entries are
+    written last, in one small write. Rows whose load_id has no log entry
+    are never visible, so a stop at any point leaves either all of a load
+    or none of it.
     """
-    landing, log = f"{root}/landing", f"{root}/committed"
-    accepted = routing.accepted_reports(report_files, rule_entries)
-    committed = _read_log(spark, log)
-    todo = accepted.join(committed.select("file_id"), "file_id", "left_anti").select("file_id")
-    # Pending files are spread over chunks of about files_per_chunk by a hash
-    # of their id; the plan is stored so that every chunk sees the same split.
-    pending = todo.count()
-    n_chunks = -(-pending // files_per_chunk)
-    chunk_root = f"{root}/plan-{uuid.uuid4().hex[:8]}"
-    todo.withColumn("_chunk", F.pmod(F.xxhash64("file_id"), F.lit(max(n_chunks, 1)))).write.parquet(chunk_root)
-    chunks = spark.read.parquet(chunk_root)
-    for i in range(n_chunks):
-        chunk = accepted.join(chunks.where(F.col("_chunk") == i).select("file_id"), "file_id", "left_semi")
-        load_id = uuid.uuid4().hex
-        ex = X.extract(chunk, cells.join(chunk.select("file_id"), "file_id", "left_semi"), rule_entries)
-        facts = X.facts_from_extracted(ex.extracted, ex.headers)
-        (staging.to_staging_rows(facts).withColumn("load_id", F.lit(load_id))
-         .write.mode("append").partitionBy("load_id", "YearMonth").parquet(landing))
-        if stop_after_chunks is not None and i >= stop_after_chunks:
-            raise LoadStopped(f"stopped before committing chunk {i}")
-        (chunk.select("file_id", F.lit(load_id).alias("load_id")).coalesce(1)
-         .write.mode("append").parquet(log))
-    return visible_facts(spark, root)
+    own_cells = cells.join(reports.select("file_id"), "file_id", "left_semi")
+    ex = X.extract(reports, own_cells, rule_entries)
+    work = f"{root}/work/{load_id}"
+    ex.keep_tokens()
+    sinks.overwrite_table(ex.headers, f"{work}/headers")
+    sinks.overwrite_table(ex.extracted, f"{work}/extracted")
+    ex.release()
+    headers, extracted = spark.read.parquet(f"{work}/headers"), spark.read.parquet(f"{work}/extracted")
+    facts = X.facts_from_extracted(extracted, headers)
+    (staging.to_staging_rows(facts).withColumn("load_id", F.lit(load_id))
+     .sortWithinPartitions("YearMonth", *staging.SORT_KEY)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id", "YearMonth").parquet(f"{root}/landing"))
+    (X.quarantine(reports, own_cells, ex, headers).withColumn("load_id", F.lit(load_id))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("load_id").parquet(f"{root}/rejects"))
+    if stop_before_commit:
+        raise LoadStopped(f"stopped before committing {load_id}")
+    accepted = ex.routed_reports.where("accepted")
+    (accepted.select("file_id", F.lit(load_id).alias("load_id")).coalesce(1)
+     .write.mode("append").parquet(f"{root}/committed"))
 
 
-def _read_log(spark: SparkSession, log: str) -> DataFrame:
+def committed_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file_id, load_id) of every committed load under root."""
+    return _read_or_empty(spark, f"{root}/committed", LOG_SCHEMA).distinct()
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(log)
+        return spark.read.schema(schema).parquet(path)
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], LOG_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
 def visible_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The committed facts of a restartable load."""
-    log = _read_log(spark, f"{root}/committed").select("load_id").distinct()
-    landing_schema = T.StructType(staging.STAGING_SCHEMA.fields + [T.StructField("load_id", T.StringType())])
-    try:
-        landed = spark.read.schema(landing_schema).parquet(f"{root}/landing")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], landing_schema).select(*FACT_COLUMNS)
-        raise
-    return landed.join(log, "load_id", "left_semi").select(*FACT_COLUMNS)
+    """The committed facts under root: the staging rows a reader sees."""
+    loads = committed_files(spark, root).select("load_id").distinct()
+    landed = _read_or_empty(spark, f"{root}/landing", LANDING_SCHEMA)
+    return landed.join(loads, "load_id", "left_semi").select(*FACT_COLUMNS)
+
+
+def load_inbox_restartable(spark: SparkSession, report_files: DataFrame, cells: DataFrame,
+                           rule_entries: DataFrame, root: str, files_per_chunk: int = 200_000,
+                           stop_after_chunks: int | None = None) -> DataFrame:
+    """Load the accepted workbooks of an inbox so that a stop at any point
+    and a restart give each workbook's facts exactly once.
+
+    Workbooks already in the commit log under root are skipped; the others
+    are split into chunks of about files_per_chunk by a hash of their id and
+    each chunk is loaded with load_reports_once under a fresh load id.
+    stop_after_chunks stops before committing that chunk (for tests).
+    Returns the visible facts.
+    """
+    accepted = routing.accepted_reports(report_files, rule_entries)
+    todo = accepted.join(committed_files(spark, root).select("file_id"), "file_id", "left_anti")
+    pending = todo.count()
+    n_chunks = -(-pending // files_per_chunk)
+    plan = f"{root}/plan-{uuid.uuid4().hex[:8]}"
+    todo.select("file_id", F.pmod(F.xxhash64("file_id"), F.lit(max(n_chunks, 1))).alias("_chunk")).write.parquet(plan)
+    chunks = spark.read.parquet(plan)
+    for i in range(n_chunks):
+        chunk = report_files.join(chunks.where(F.col("_chunk") == i).select("file_id"), "file_id", "left_semi")
+        load_reports_once(spark, chunk, cells, rule_entries, root, uuid.uuid4().hex,
+                          stop_before_commit=stop_after_chunks is not None and i >= stop_after_chunks)
+    return visible_facts(spark, root)
 
 
 def run_resume_report_load(spark: SparkSession, folder: str) -> DataFrame:
