@@ -392,3 +392,12 @@ def run_resume_report_load(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "resume_report_load")
     shared_folder(spark)
     return load_inbox_restartable(spark, *_inputs(spark, folder), root)
+
+
+def run_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest a standard indicator for statement-sheet labels that no rule
+    lists yet, learnt from the configured rules."""
+    from statement_marts.operators import classifier
+
+    labels = tokens.row_labels(tokens.tokens(read_table(spark, folder, "sheet_cells")))
+    return classifier.label_suggestions(labels, rule_labels(read_table(spark, folder, "rule_entries")))
