@@ -44,12 +44,13 @@ def accepted_reports(report_files: DataFrame, rule_entries: DataFrame) -> DataFr
     return report_files.join(routed, "file_id", "left_semi")
 
 
-def route_sheets(report_files: DataFrame, rule_entries: DataFrame) -> DataFrame:
-    """(file_id, sheet, status) for every sheet of every accepted report."""
+def route_sheets(report_files: DataFrame, rule_entries: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
+    """(file_id, sheet, status) for every sheet of every accepted report.
+    sheets may be given when the rule entries are already parsed."""
     reports = accepted_reports(report_files, rule_entries).select(
         "file_id", "file_name", rule_key("file_name").alias("rule_key"),
         F.explode("sheet_names").alias("sheet"))
-    routed = reports.join(sheet_rules(rule_entries), ["file_name", "rule_key", "sheet"], "left")
+    routed = reports.join(sheet_rules(rule_entries, sheets), ["file_name", "rule_key", "sheet"], "left")
     status = (F.when(F.col("has_label_list"), F.lit("configured"))
               .when(F.col("has_label_list").isNotNull(), F.lit("no label list"))
               .otherwise(F.lit("no rule")))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from statement_marts.functions.text import bank_from_file_name, parse_amount
 from statement_marts.operators import matching, routing, tokens
 from statement_marts.operators.reports import is_workbook_name
-from statement_marts.sources.rules import rule_labels
+from statement_marts.sources.rules import parse_rule_sheets, rule_labels
 
 EXTRACTED_COLUMNS = ["file_id", "file_name", "sheet", "seq", "indicator", "date1", "date2", "v1", "v2"]
 FACT_COLUMNS = ["IndicatorName", "Date", "IndicatorValue", "Bank", "Type"]
@@ -36,6 +36,7 @@ class Extraction:
     candidates: DataFrame       # label_candidates
     matches: DataFrame          # accepted matches, with seq
     extracted: DataFrame        # EXTRACTED_COLUMNS
+    rule_sheets: DataFrame      # parsed rule entries, one row per (entry, sheet)
 
     def keep_tokens(self) -> None:
         """Keep the token stream (memory, spilling to disk) while several
@@ -44,14 +45,20 @@ class Extraction:
 
     def release(self) -> None:
         self.tokens.unpersist()
+        self.rule_sheets.unpersist()
 
 
 def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame) -> Extraction:
-    """Plan the extraction of every configured sheet of every accepted report."""
+    """Plan the extraction of every configured sheet of every accepted report.
+
+    The rule entries are parsed once and kept (they are small) while the
+    plan is built and used; release() frees them with the token stream.
+    """
+    rule_sheets = parse_rule_sheets(rule_entries).persist(StorageLevel.MEMORY_AND_DISK)
     routed_reports = routing.route_reports(report_files, rule_entries)
-    routed_sheets = routing.route_sheets(report_files, rule_entries)
+    routed_sheets = routing.route_sheets(report_files, rule_entries, rule_sheets)
     configured = routed_sheets.where(F.col("status") == "configured").select("file_id", "sheet", "file_name")
-    rules = rule_labels(rule_entries)
+    rules = rule_labels(rule_entries, rule_sheets)
     labels = matching.matchable_labels(rules)
     k = matching.max_label_words(labels)
 
@@ -66,7 +73,8 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame)
                        F.col("date2_text").alias("date2")),
         ["file_id", "sheet"],
     ).select(*EXTRACTED_COLUMNS)
-    return Extraction(routed_reports, routed_sheets, rules, toks, headers, candidates, matches, extracted)
+    return Extraction(routed_reports, routed_sheets, rules, toks, headers, candidates, matches, extracted,
+                      rule_sheets)
 
 
 def facts_from_extracted(extracted: DataFrame, headers: DataFrame) -> DataFrame:

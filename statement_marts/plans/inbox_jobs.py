@@ -179,8 +179,8 @@ def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
     ex.release()
     headers, extracted = spark.read.parquet(f"{out}/headers"), spark.read.parquet(f"{out}/extracted")
     sinks.overwrite_table(X.quarantine(report_files, cells, ex, headers), f"{out}/rejects")
-    sinks.write_per_report(X.cleaned_rows(ex.routed_sheets, headers, extracted), f"{out}/cleaned")
-    cleaned = spark.read.parquet(f"{out}/cleaned")
+    cleaned = X.cleaned_rows(ex.routed_sheets, headers, extracted)
+    sinks.write_per_report(cleaned, f"{out}/cleaned")
     sinks.overwrite_table(reshape.extraction_counts(cleaned), f"{out}/extraction_counts")
     return extracted.select(*X.EXTRACTED_COLUMNS)
 

@@ -33,6 +33,16 @@ def _last_per_key(entries: F.Column) -> F.Column:
     )
 
 
+def spread(entries: DataFrame) -> DataFrame:
+    """Spread rule entries over all task slots before parsing when they come
+    in fewer input partitions (a single Parquet row group is one task); the
+    shuffle moves only the small rule table."""
+    slots = entries.sparkSession.sparkContext.defaultParallelism
+    if entries.rdd.getNumPartitions() < slots:
+        return entries.repartition(slots)
+    return entries
+
+
 def parse_rule_sheets(rule_entries: DataFrame) -> DataFrame:
     """One row per (entry, sheet): the sheet's label list (NULL when the
     sheet has no 'rows to extract' key) and its standardization entries.
@@ -40,6 +50,7 @@ def parse_rule_sheets(rule_entries: DataFrame) -> DataFrame:
     Entries whose JSON is not an object of objects give no row; `valid`
     on parse_rule_entries tells them apart.
     """
+    rule_entries = spread(rule_entries)
     parsed = F.from_json("spec_json", RULE_SCHEMA)
     sheets = _last_per_key(F.map_entries(parsed))
     return (
@@ -66,16 +77,17 @@ def standard_name(std_entries: F.Column, label: F.Column) -> F.Column:
     return F.coalesce(F.try_element_at(hits, F.lit(-1))["value"], label)
 
 
-def rule_labels(rule_entries: DataFrame) -> DataFrame:
+def rule_labels(rule_entries: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """Flatten rules to one row per listed label (rule_scan).
 
     A sheet without a label list gives one row with has_label_list false; an
     empty list gives one row with has_label_list true; both have NULL
     ordinal, label, label_norm, indicator and winner. winner marks, among
     labels of the same file and sheet with the same normalised form, the
-    one listed last: it is the one the matcher uses.
+    one listed last: it is the one the matcher uses. sheets may be given
+    when the entries are already parsed (parse_rule_sheets).
     """
-    sheets = parse_rule_sheets(rule_entries)
+    sheets = parse_rule_sheets(rule_entries) if sheets is None else sheets
     rows = sheets.select(
         "entry_id", "rule_key", "file_name", "sheet", "std",
         F.col("labels").isNotNull().alias("has_label_list"),
@@ -97,11 +109,11 @@ RULE_SCAN_COLUMNS = ["rule_key", "file_name", "sheet", "has_label_list", "ordina
                      "label_norm", "indicator", "winner"]
 
 
-def sheet_rules(rule_entries: DataFrame) -> DataFrame:
+def sheet_rules(rule_entries: DataFrame, sheets: DataFrame | None = None) -> DataFrame:
     """One row per (file_name, rule_key, sheet) named by a rule, with
     has_label_list true when a label list is configured for it."""
     return (
-        parse_rule_sheets(rule_entries)
+        (parse_rule_sheets(rule_entries) if sheets is None else sheets)
         .groupBy("file_name", "rule_key", "sheet")
         .agg(F.max(F.col("labels").isNotNull()).alias("has_label_list"))
     )
