@@ -167,21 +167,35 @@ def run_distinct_staging_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_upsert_restated_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Merge staging_facts, one load year at a time, into a keyed fact table
-    where the newest load of a figure wins."""
+    where the newest load of a figure wins.
+
+    The keyed table is partitioned by YearMonth of Date. Each batch reads
+    only the months it touches, merges them with its rows (newest row per
+    key) and replaces just those month folders; the merged rows are
+    checkpointed first, since they are written over the files they were
+    read from.
+    """
     facts = _staged(spark, folder)
-    base = new_run_folder(spark, "upsert_restated_facts")
-    years = [r[0] for r in facts.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
-    current = None
-    for i, year in enumerate(years):
-        batch = facts.where(F.year("loaded_at") == year)
-        merged = fact_ops.newest_per_key(batch) if current is None else fact_ops.merge_restated(current, batch)
-        path = f"{base}/v{i}"
-        merged.write.mode("overwrite").parquet(path)
-        current = spark.read.parquet(path)
+    path = f"{new_run_folder(spark, 'upsert_restated_facts')}/keyed"
+    shared_folder(spark)
     cols = [*fact_ops.FACT_KEY, "IndicatorValue", "loaded_at"]
-    if current is None:
+    years = [r[0] for r in facts.select(F.year("loaded_at").alias("y")).distinct().orderBy("y").collect()]
+    stored = False
+    for year in years:
+        batch = facts.where(F.year("loaded_at") == year).select(*cols)
+        if stored:
+            months = batch.select(F.year("Date") * 100 + F.month("Date")).distinct().toDF("YearMonth")
+            current = spark.read.parquet(path).join(months, "YearMonth", "left_semi").select(*cols)
+            merged = fact_ops.merge_restated(current, batch)
+        else:
+            merged = fact_ops.newest_per_key(batch)
+        merged = merged.withColumn("YearMonth", F.year("Date") * 100 + F.month("Date")).checkpoint()
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("YearMonth").parquet(path))
+        stored = True
+    if not stored:
         return fact_ops.newest_per_key(facts).select(*cols)
-    return current.select(*cols)
+    return spark.read.parquet(path).select(*cols)
 
 
 def run_refresh_marts(spark: SparkSession, folder: str) -> DataFrame:
