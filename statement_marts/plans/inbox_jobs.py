@@ -24,6 +24,7 @@ from statement_marts.operators import (
 )
 from statement_marts.operators.marts import BALANCE_SHEET_COLUMNS, MART_ORDER
 from statement_marts.operators.metrics import create_metrics_view
+from statement_marts.functions.text import is_amount_token, normalize_label
 from statement_marts.plans import extraction as X
 from statement_marts.plans.fact_jobs import refresh_marts_from_view
 from statement_marts.sources import sinks, staging
@@ -211,7 +212,8 @@ def run_extraction_completeness(spark: SparkSession, folder: str) -> DataFrame:
 def run_fuzzy_label_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Sheet labels within edit distance 2 of a configured label."""
     ex = _extraction(spark, folder)
-    body = matching.with_amount_lookahead(ex.tokens.where(F.col("pos") >= matching.FIRST_BODY_POS))
+    body = ex.tokens.where(F.col("pos") >= matching.FIRST_BODY_POS).withColumns(
+        {"norm": normalize_label("token"), "is_amt": is_amount_token("token")})
     return rule_checks.fuzzy_label_matches(body, matching.matchable_labels(ex.rules))
 
 
@@ -401,3 +403,11 @@ def run_label_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
     labels = tokens.row_labels(tokens.tokens(read_table(spark, folder, "sheet_cells")))
     return classifier.label_suggestions(labels, rule_labels(read_table(spark, folder, "rule_entries")))
+
+
+def run_indicator_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of accepted reports per bank and quarter delivering each of the
+    ten standard indicators."""
+    ex = _extraction(spark, folder)
+    accepted = ex.routed_reports.where("accepted").select("file_id", "file_name")
+    return rule_checks.indicator_coverage(accepted, ex.extracted)
