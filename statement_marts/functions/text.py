@@ -104,7 +104,7 @@ def parse_amount(c: Column | str) -> Column:
     optional fraction and exponent) is cast to double and anything else,
     NULL included, loads as 0.0. The scan and the load use different
     grammars on purpose: '1,200' and '(5)' are taken as amounts by the scan
-    but load as 0, exactly as the original loader behaves.
+    but load as 0; loaded facts keep that behaviour.
     """
     squeezed = F.regexp_replace(_col(c), f"{WS_CLASS}+", "")
     number = squeezed.try_cast("double")

@@ -57,8 +57,8 @@ def cleaned_to_facts(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def extraction_counts(cleaned: DataFrame) -> DataFrame:
-    """Cells, triples (cells div 3, counting the header as the original
-    extraction step reports) and matches (triples - 1) per cleaned sheet."""
+    """Cells, triples (cells div 3, which counts the header group as a
+    triple) and matches (triples - 1) per cleaned sheet."""
     triples = (F.col("cells") / 3).cast("bigint")
     return (cleaned.groupBy(*CLEANED_KEY).agg(F.count("*").alias("cells"))
             .withColumn("triples", triples)

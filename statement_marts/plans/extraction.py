@@ -82,7 +82,7 @@ def facts_from_extracted(extracted: DataFrame, headers: DataFrame) -> DataFrame:
     (indicator, date2, v2), for sheets whose header dates parse.
 
     Amounts load under the plain number grammar (see parse_amount), so
-    '1,200' and '(5)' load as 0, as the original loader does. Bank is the
+    '1,200' and '(5)' load as 0 by design. Bank is the
     text before the file name's first capital Q; Type is the sheet name.
     """
     ok = headers.where(F.col("status") == "ok").select("file_id", "sheet", F.col("date1").alias("_d1"),
