@@ -42,17 +42,20 @@ def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
 
     token is the text with outer Unicode whitespace removed; a blank-only
     cell stays as an empty token. Columns named in carry (constant per
-    sheet, such as file_name) are passed through. Exact repeats of a cell count once: they
-    sit next to each other in the sorted sheet and are dropped by comparing
-    each cell with the previous one, inside the same sorted partition.
+    sheet, such as file_name) are passed through. Exact repeats of a cell
+    count once: they sit next to each other in the sorted sheet and are
+    dropped by comparing each cell with the previous one.
     """
     w = sheet_window()
     kept = cells.where(F.col("text").isNotNull()).select(*SHEET_KEY, *carry, "row", "col", "text")
     repeat = (F.lag("row").over(w) == F.col("row")) & (F.lag("col").over(w) == F.col("col"))
-    kept = kept.withColumn("_repeat", F.coalesce(repeat, F.lit(False))).where(~F.col("_repeat"))
-    return kept.select(
+    # Copies of a cell share its dense rank, so the rank is the position
+    # among distinct cells; both come out of one pass over the sorted sheet.
+    ranked = kept.withColumns({"_repeat": F.coalesce(repeat, F.lit(False)),
+                               "_rank": F.dense_rank().over(w)})
+    return ranked.where(~F.col("_repeat")).select(
         *SHEET_KEY, *carry,
-        (F.row_number().over(w) - 1).alias("pos"),
+        (F.col("_rank") - 1).cast("int").alias("pos"),
         trim_ws("text").alias("token"),
         "row", "col",
     )
