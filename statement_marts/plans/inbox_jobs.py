@@ -258,19 +258,14 @@ def load_reports(spark: SparkSession, report_files: DataFrame, cells: DataFrame,
     """Extract a set of delivered workbooks and append their facts to a
     staging table; rejected files and sheets go to '<out>/rejects'.
 
-    Headers and extracted line items are stored under out first, so the
-    token stream is computed once and the facts, the rejects and any retry
-    read the stored rows.
+    The token stream is kept (memory, then disk) while both are written, so
+    it is computed once; lost blocks are recomputed from their lineage.
     """
     ex = X.extract(report_files, cells, rule_entries)
-    run = f"{out}/load-{uuid.uuid4().hex[:8]}"
     ex.keep_tokens()
-    sinks.overwrite_table(ex.headers, f"{run}/headers")
-    sinks.overwrite_table(ex.extracted, f"{run}/extracted")
+    staging.append_facts(spark, staging_name, X.facts_from_extracted(ex.extracted, ex.headers))
+    sinks.append_table(X.quarantine(report_files, cells, ex), f"{out}/rejects")
     ex.release()
-    headers, extracted = spark.read.parquet(f"{run}/headers"), spark.read.parquet(f"{run}/extracted")
-    sinks.append_table(X.quarantine(report_files, cells, ex, headers), f"{out}/rejects")
-    staging.append_facts(spark, staging_name, X.facts_from_extracted(extracted, headers))
 
 
 def run_reports_to_staging(spark: SparkSession, folder: str) -> DataFrame:
