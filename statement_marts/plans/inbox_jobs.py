@@ -316,20 +316,16 @@ def load_reports_once(spark: SparkSession, reports: DataFrame, cells: DataFrame,
     """
     own_cells = cells.join(reports.select("file_id"), "file_id", "left_semi")
     ex = X.extract(reports, own_cells, rule_entries)
-    work = f"{root}/work/{load_id}"
     ex.keep_tokens()
-    sinks.overwrite_table(ex.headers, f"{work}/headers")
-    sinks.overwrite_table(ex.extracted, f"{work}/extracted")
-    ex.release()
-    headers, extracted = spark.read.parquet(f"{work}/headers"), spark.read.parquet(f"{work}/extracted")
-    facts = X.facts_from_extracted(extracted, headers)
+    facts = X.facts_from_extracted(ex.extracted, ex.headers)
     (staging.to_staging_rows(facts).withColumn("load_id", F.lit(load_id))
      .sortWithinPartitions("YearMonth", *staging.SORT_KEY)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id", "YearMonth").parquet(f"{root}/landing"))
-    (X.quarantine(reports, own_cells, ex, headers).withColumn("load_id", F.lit(load_id))
+    (X.quarantine(reports, own_cells, ex).withColumn("load_id", F.lit(load_id))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("load_id").parquet(f"{root}/rejects"))
+    ex.release()
     if stop_before_commit:
         raise LoadStopped(f"stopped before committing {load_id}")
     accepted = ex.routed_reports.where("accepted")
