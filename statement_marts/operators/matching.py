@@ -16,8 +16,8 @@ As Spark operations:
 1. Every token gets its normal form, its amount flag and the next two amount
    tokens after it (v1, v2). Those come from a running 'last non-null' over
    the sheet in reverse order, which is linear in the sheet length.
-2. K - 1 lead() columns (K = the most words any label has; a label of n
-   words spans at most n tokens, since every piece holds a word) give each
+2. K - 1 look-ahead columns (K = the most words any label has; a label of
+   n words spans at most n tokens, since every piece holds a word) give each
    possible start its look-ahead. Only starts whose normal form is a word
    prefix of a label are expanded, and their prefixes are joined to the
    labels: these are the label candidates.
@@ -97,14 +97,15 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     the shortest match: end, label_norm, indicator, and the amounts v1, v2
     and resume position that follow the end.
 
-    The look-ahead is k - 1 lead() columns in the sheet's sorted partition.
-    The tokens inside a label after its start are never amounts, so the two
-    amounts after the end are the two after the start: v1 and v2 come from
-    the start row.
+    The look-ahead is k - 1 columns taken with lag() over the sheet in
+    descending position, the order the amount look-up already sorted it in,
+    so no further sort is needed. The tokens inside a label after its start
+    are never amounts, so the two amounts after the end are the two after
+    the start: v1 and v2 come from the start row.
     """
-    w = Window.partitionBy(*SHEET_KEY).orderBy("pos")
+    w = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("pos"))
     piece = F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm"))
-    ahead = F.array(F.col("norm"), *[F.lead(piece, d).over(w) for d in range(1, k)])
+    ahead = F.array(F.col("norm"), *[F.lag(piece, d).over(w) for d in range(1, k)])
     with_ahead = body.select("file_id", "file_name", "sheet", "pos", "norm", "a1", "a2", ahead.alias("_ahead"))
     starts = with_ahead.join(
         label_prefixes(labels).withColumnRenamed("prefix", "norm"),
