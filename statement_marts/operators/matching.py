@@ -25,8 +25,9 @@ As Spark operations:
    fold runs over each sheet's candidates, sorted by start (a few per sheet,
    never the whole token stream).
 
-All steps but the fold work on the token partitions laid out by
-tokens.flatten_cells; the joins with rules use equi-keys.
+All steps but the fold work on the row-block partitions laid out by
+tokens.flatten_cells, with small per-block tables carrying what crosses a
+block boundary; the joins with rules use equi-keys.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from pyspark.sql import functions as F
 from statement_marts.functions.text import is_amount_token, normalize_label
 
 SHEET_KEY = ["file_id", "sheet"]
+BLOCK_KEY = ["file_id", "sheet", "block"]
 FIRST_BODY_POS = 3
 # Resume position meaning 'the sheet ends here'.
 END_OF_SHEET = 1 << 40
@@ -67,22 +69,37 @@ def with_amount_lookahead(body: DataFrame) -> DataFrame:
     """Add norm, is_amt and a1/a2: the next two amount tokens strictly after
     each token, as struct(pos, token), NULL when missing.
 
-    A running 'last non-null' over the sheet in descending pos order sees
-    exactly the tokens after the current one; the first pass gives every
-    amount its own next amount, the second gives every token the next
-    amount together with that amount's next one.
+    body carries the row block of each token (tokens.flatten_cells). Within
+    a block, a running 'last non-null' in descending pos order sees exactly
+    the tokens after the current one: the first pass gives every amount its
+    own next amount, the second gives every token the next amount together
+    with that amount's next one. Amounts beyond the block come from a small
+    per-block table: the first two amounts of every later block.
     """
-    rev = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
+    rev = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
     df = body.withColumns({"norm": normalize_label("token"), "is_amt": is_amount_token("token")})
     amount = F.when(F.col("is_amt"), F.struct("pos", "token"))
     df = df.withColumn("_a", F.last(amount, ignorenulls=True).over(rev))
     pair = F.when(F.col("is_amt"), F.struct("pos", "token", F.col("_a").alias("next")))
     df = df.withColumn("_n", F.last(pair, ignorenulls=True).over(rev))
-    return df.select(
-        *body.columns, "norm", "is_amt",
-        F.when(F.col("_n").isNotNull(), F.struct("_n.pos", "_n.token")).alias("a1"),
-        F.col("_n.next").alias("a2"),
-    )
+    df = df.withColumns({
+        "_a1": F.when(F.col("_n").isNotNull(), F.struct("_n.pos", "_n.token")),
+        "_a2": F.col("_n.next"),
+    })
+    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "_a1", "_a2"), F.col("pos"))
+    firsts = df.groupBy(*BLOCK_KEY).agg(first.alias("f")).select(
+        *BLOCK_KEY,
+        F.filter(F.when(F.col("f.is_amt"), F.array("f.me", "f._a1")).otherwise(F.array("f._a1", "f._a2")),
+                 lambda x: x.isNotNull()).alias("_first2"))
+    later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    after = firsts.select(*BLOCK_KEY, F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2)
+                          .alias("_after"))
+    df = df.join(after, BLOCK_KEY, "left")
+    a1 = F.when(F.col("_a1").isNotNull(), F.col("_a1")).otherwise(F.try_element_at("_after", F.lit(1)))
+    a2 = (F.when(F.col("_a1").isNull(), F.try_element_at("_after", F.lit(2)))
+          .when(F.col("_a2").isNull(), F.try_element_at("_after", F.lit(1)))
+          .otherwise(F.col("_a2")))
+    return df.select(*body.columns, "norm", "is_amt", a1.alias("a1"), a2.alias("a2"))
 
 
 # Stands for an amount token in a look-ahead; never equal to a normal form.
@@ -92,25 +109,33 @@ AMOUNT_MARK = "\u0000"
 def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     """Where a configured label starts, alone or wrapped over up to k tokens.
 
-    body: tokens from pos 3 of the sheets to scan, with file_name, after
-    with_amount_lookahead. Returns one row per (file_id, sheet, start) with
-    the shortest match: end, label_norm, indicator, and the amounts v1, v2
-    and resume position that follow the end.
-
-    The look-ahead is k - 1 columns taken with lag() over the sheet in
-    descending position, the order the amount look-up already sorted it in,
-    so no further sort is needed. The tokens inside a label after its start
-    are never amounts, so the two amounts after the end are the two after
-    the start: v1 and v2 come from the start row.
+    body: tokens from pos 3 of the sheets to scan, with file_name and block,
+    after with_amount_lookahead. Returns one row per (file_id, sheet, start)
+    with the shortest match: end, label_norm, indicator, and the amounts v1,
+    v2 and resume position that follow the end.
+
+    The look-ahead is k - 1 columns taken with lag() over the block in
+    descending position, the order the amount look-up already sorted it in;
+    where it runs past the block, it continues with the first pieces of the
+    later blocks from a small per-block table. The tokens inside a label
+    after its start are never amounts, so the two amounts after the end are
+    the two after the start: v1 and v2 come from the start row.
     """
-    w = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("pos"))
+    w = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos"))
     piece = F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm"))
-    ahead = F.array(F.col("norm"), *[F.lag(piece, d).over(w) for d in range(1, k)])
-    with_ahead = body.select("file_id", "file_name", "sheet", "pos", "norm", "a1", "a2", ahead.alias("_ahead"))
-    starts = with_ahead.join(
+    lags = F.array(*[F.lag(piece, d).over(w) for d in range(1, k)]) if k > 1 else F.array().cast("array<string>")
+    with_next = body.select("file_id", "file_name", "sheet", "block", "pos", "norm", "a1", "a2",
+                            piece.alias("_piece"), F.array_compact(lags).alias("_next"))
+    heads = with_next.groupBy(*BLOCK_KEY).agg(
+        F.min_by(F.concat(F.array("_piece"), "_next"), F.col("pos")).alias("_head"))
+    later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    follow = heads.select(*BLOCK_KEY, F.slice(F.flatten(F.reverse(F.collect_list("_head").over(later))), 1, max(k - 1, 1))
+                          .alias("_follow"))
+    starts = with_next.join(
         label_prefixes(labels).withColumnRenamed("prefix", "norm"),
-        ["file_name", "sheet", "norm"], "left_semi")
-    ahead_col = F.col("_ahead")
+        ["file_name", "sheet", "norm"], "left_semi").join(follow, BLOCK_KEY, "left")
+    ahead_col = F.slice(F.concat(F.array("norm"), "_next", F.coalesce("_follow", F.array().cast("array<string>"))),
+                        1, k)
     stop = F.transform(F.slice(ahead_col, 2, max(k - 1, 1)), lambda p: F.coalesce(p == AMOUNT_MARK, F.lit(True)))
     first_stop = F.array_position(stop, True)
     usable = F.when(first_stop == 0, ahead_col).otherwise(F.slice(ahead_col, 1, first_stop))

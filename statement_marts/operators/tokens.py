@@ -4,11 +4,9 @@ from it (headers, distinct texts, label frequencies, content fingerprints).
 A sheet is read row by row, left to right, as a stream of trimmed texts:
 its tokens. Order carries the meaning (a label, then its amounts), so each
 token gets pos, its 0-based rank by (row, col) within its (file_id, sheet).
-This is the one place where a sheet is handled as a unit: the cells are
-hash-partitioned by (file_id, sheet) and sorted by (row, col) once, and every
-later window over the tokens reuses that layout without a new shuffle. A
-sheet is bounded by the workbook format (at most 1,048,576 rows), so one
-sheet always fits a task; many sheets spread over all tasks.
+Cells are hash-partitioned by (file_id, sheet, row block) and sorted by
+(row, col) once; later windows over the tokens reuse that layout, and what
+must cross a block boundary travels through small per-block summaries.
 """
 
 from __future__ import annotations
@@ -28,6 +26,10 @@ from statement_marts.functions.text import (
 
 SHEET_KEY = ["file_id", "sheet"]
 
+# Rows of a sheet handled together; a sheet is split into blocks of this
+# many rows so that one huge sheet does not run in a single task.
+ROWS_PER_BLOCK = 4096
+
 # Statement types recognised from sheet names, after spaces are removed and
 # case is ignored; an optional 'Consolidated' prefix is allowed.
 STATEMENT_TYPES = ("Assets", "Liabilities", "IncomeStatement")
@@ -37,32 +39,45 @@ def sheet_window() -> Window:
     return Window.partitionBy(*SHEET_KEY).orderBy("row", "col")
 
 
-def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
-    """(file_id, sheet, pos, token) for every distinct non-NULL cell.
+def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
+                  rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+    """(file_id, sheet, pos, token) for every distinct non-NULL cell, with
+    the row block the cell sits in.
 
     token is the text with outer Unicode whitespace removed; a blank-only
     cell stays as an empty token. Columns named in carry (constant per
     sheet, such as file_name) are passed through. Exact repeats of a cell
-    count once: they sit next to each other in the sorted sheet and are
+    count once: they sit next to each other in the sorted block and are
     dropped by comparing each cell with the previous one.
+
+    A sheet is cut into blocks of rows_per_block rows, so even a sheet that
+    holds a large share of all cells is spread over many tasks: pos is the
+    cell's dense rank within its block plus the number of distinct cells in
+    the sheet's earlier blocks (a prefix sum over a small per-block table).
     """
-    w = sheet_window()
-    kept = cells.where(F.col("text").isNotNull()).select(*SHEET_KEY, *carry, "row", "col", "text")
+    block = (F.col("row") / F.lit(rows_per_block)).cast("int")
+    kept = (cells.where(F.col("text").isNotNull())
+            .select(*SHEET_KEY, *carry, "row", "col", "text")
+            .withColumn("block", block))
+    w = Window.partitionBy(*SHEET_KEY, "block").orderBy("row", "col")
     repeat = (F.lag("row").over(w) == F.col("row")) & (F.lag("col").over(w) == F.col("col"))
     # Copies of a cell share its dense rank, so the rank is the position
-    # among distinct cells; both come out of one pass over the sorted sheet.
+    # among distinct cells of the block; both come out of one pass.
     ranked = kept.withColumns({"_repeat": F.coalesce(repeat, F.lit(False)),
-                               "_rank": F.dense_rank().over(w)})
-    return ranked.where(~F.col("_repeat")).select(
-        *SHEET_KEY, *carry,
-        (F.col("_rank") - 1).cast("int").alias("pos"),
+                               "_rank": F.dense_rank().over(w)}).where(~F.col("_repeat"))
+    sizes = kept.groupBy(*SHEET_KEY, "block").agg(F.count_distinct("row", "col").alias("_n"))
+    earlier = Window.partitionBy(*SHEET_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*SHEET_KEY, "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    return ranked.join(offsets, [*SHEET_KEY, "block"]).select(
+        *SHEET_KEY, *carry, "block",
+        (F.col("_off") + F.col("_rank") - 1).cast("int").alias("pos"),
         trim_ws("text").alias("token"),
         "row", "col",
     )
 
 
 def tokens(cells: DataFrame) -> DataFrame:
-    """flatten_cells without the cell coordinates."""
+    """flatten_cells without the cell coordinates and blocks."""
     return flatten_cells(cells).select(*SHEET_KEY, "pos", "token")
 
 

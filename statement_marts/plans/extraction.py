@@ -48,7 +48,8 @@ class Extraction:
         self.rule_sheets.unpersist()
 
 
-def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame) -> Extraction:
+def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
+            rows_per_block: int = tokens.ROWS_PER_BLOCK) -> Extraction:
     """Plan the extraction of every configured sheet of every accepted report.
 
     The rule entries are parsed once and kept (they are small) while the
@@ -63,7 +64,7 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame)
     k = matching.max_label_words(labels)
 
     sheet_cells = cells.join(configured, ["file_id", "sheet"])
-    toks = tokens.flatten_cells(sheet_cells, carry=("file_name",)).drop("row", "col")
+    toks = tokens.flatten_cells(sheet_cells, carry=("file_name",), rows_per_block=rows_per_block).drop("row", "col")
     headers = tokens.sheet_headers(toks)
     body = matching.with_amount_lookahead(toks.where(F.col("pos") >= matching.FIRST_BODY_POS))
     candidates = matching.label_candidates(body, labels, k)

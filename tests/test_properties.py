@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from compare import spark_rows
+from compare import assert_same, rows_of, spark_rows
 from statement_marts.operators import marts, metrics
 from statement_marts.plans import extraction as X
 from statement_marts.sources.tables import read_table
@@ -31,3 +31,19 @@ def test_extraction_ignores_partitioning_and_order(spark, odd):
     files2 = files.repartition(3).orderBy(F.rand(seed=5))
     rules2 = rules.repartition(4).orderBy(F.rand(seed=7))
     assert spark_rows(X.extract(files2, shuffled, rules2).extracted) == base
+
+
+def test_row_blocks_do_not_change_results(spark, odd, small):
+    import brute_force
+    from statement_marts import reference_sql
+    from statement_marts.operators import tokens
+
+    for folder in (small, odd):
+        inputs = [read_table(spark, folder, n) for n in ("report_files", "sheet_cells", "rule_entries")]
+        expected = spark_rows(X.extract(*inputs).extracted)
+        assert expected == rows_of(brute_force.extract(folder))
+        for rows_per_block in (1, 2, 5):
+            assert spark_rows(X.extract(*inputs, rows_per_block=rows_per_block).extracted) == expected
+        cells = inputs[1]
+        flat = tokens.flatten_cells(cells, rows_per_block=2).select("file_id", "sheet", "pos", "token")
+        assert_same(flat, folder, reference_sql.statement("flatten_cells"))
