@@ -66,15 +66,15 @@ def max_label_words(labels: DataFrame) -> int:
 
 
 def with_amount_lookahead(body: DataFrame) -> DataFrame:
-    """Add norm, is_amt and a1/a2: the next two amount tokens strictly after
-    each token, as struct(pos, token), NULL when missing.
+    """Add norm, is_amt and a1/a2: the next two amount tokens after each
+    token within its row block, as struct(pos, token), NULL when missing.
 
     body carries the row block of each token (tokens.flatten_cells). Within
     a block, a running 'last non-null' in descending pos order sees exactly
     the tokens after the current one: the first pass gives every amount its
     own next amount, the second gives every token the next amount together
-    with that amount's next one. Amounts beyond the block come from a small
-    per-block table: the first two amounts of every later block.
+    with that amount's next one. complete_amounts adds the amounts beyond
+    the block, for the rows that need them.
     """
     rev = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
     df = body.withColumns({"norm": normalize_label("token"), "is_amt": is_amount_token("token")})
@@ -86,20 +86,31 @@ def with_amount_lookahead(body: DataFrame) -> DataFrame:
         "_a1": F.when(F.col("_n").isNotNull(), F.struct("_n.pos", "_n.token")),
         "_a2": F.col("_n.next"),
     })
-    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "_a1", "_a2"), F.col("pos"))
-    firsts = df.groupBy(*BLOCK_KEY).agg(first.alias("f")).select(
+    return df.select(*body.columns, "norm", "is_amt", F.col("_a1").alias("a1"), F.col("_a2").alias("a2"))
+
+
+def amounts_after_blocks(lookahead: DataFrame) -> DataFrame:
+    """(file_id, sheet, block, _after): the first two amount tokens after
+    each block, from every block's own first two amounts (a small table)."""
+    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "a1", "a2"), F.col("pos"))
+    firsts = lookahead.groupBy(*BLOCK_KEY).agg(first.alias("f")).select(
         *BLOCK_KEY,
-        F.filter(F.when(F.col("f.is_amt"), F.array("f.me", "f._a1")).otherwise(F.array("f._a1", "f._a2")),
+        F.filter(F.when(F.col("f.is_amt"), F.array("f.me", "f.a1")).otherwise(F.array("f.a1", "f.a2")),
                  lambda x: x.isNotNull()).alias("_first2"))
     later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    after = firsts.select(*BLOCK_KEY, F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2)
-                          .alias("_after"))
-    df = df.join(after, BLOCK_KEY, "left")
-    a1 = F.when(F.col("_a1").isNotNull(), F.col("_a1")).otherwise(F.try_element_at("_after", F.lit(1)))
-    a2 = (F.when(F.col("_a1").isNull(), F.try_element_at("_after", F.lit(2)))
-          .when(F.col("_a2").isNull(), F.try_element_at("_after", F.lit(1)))
-          .otherwise(F.col("_a2")))
-    return df.select(*body.columns, "norm", "is_amt", a1.alias("a1"), a2.alias("a2"))
+    return firsts.select(*BLOCK_KEY, F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2)
+                         .alias("_after"))
+
+
+def complete_amounts(rows: DataFrame, after: DataFrame) -> DataFrame:
+    """Replace block-local a1/a2 by the true next two amounts, taking the
+    missing ones from the amounts after the row's block."""
+    df = rows.join(after, BLOCK_KEY, "left")
+    a1 = F.when(F.col("a1").isNotNull(), F.col("a1")).otherwise(F.try_element_at("_after", F.lit(1)))
+    a2 = (F.when(F.col("a1").isNull(), F.try_element_at("_after", F.lit(2)))
+          .when(F.col("a2").isNull(), F.try_element_at("_after", F.lit(1)))
+          .otherwise(F.col("a2")))
+    return df.withColumns({"a1": a1, "a2": a2}).drop("_after")
 
 
 # Stands for an amount token in a look-ahead; never equal to a normal form.
@@ -134,6 +145,7 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     starts = with_next.join(
         label_prefixes(labels).withColumnRenamed("prefix", "norm"),
         ["file_name", "sheet", "norm"], "left_semi").join(follow, BLOCK_KEY, "left")
+    starts = complete_amounts(starts, amounts_after_blocks(body))
     ahead_col = F.slice(F.concat(F.array("norm"), "_next", F.coalesce("_follow", F.array().cast("array<string>"))),
                         1, k)
     stop = F.transform(F.slice(ahead_col, 2, max(k - 1, 1)), lambda p: F.coalesce(p == AMOUNT_MARK, F.lit(True)))

@@ -65,7 +65,7 @@ def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
     # among distinct cells of the block; both come out of one pass.
     ranked = kept.withColumns({"_repeat": F.coalesce(repeat, F.lit(False)),
                                "_rank": F.dense_rank().over(w)}).where(~F.col("_repeat"))
-    sizes = kept.groupBy(*SHEET_KEY, "block").agg(F.count_distinct("row", "col").alias("_n"))
+    sizes = ranked.groupBy(*SHEET_KEY, "block").agg(F.max("_rank").alias("_n"))
     earlier = Window.partitionBy(*SHEET_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*SHEET_KEY, "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
     return ranked.join(offsets, [*SHEET_KEY, "block"]).select(

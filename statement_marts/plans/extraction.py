@@ -37,13 +37,18 @@ class Extraction:
     matches: DataFrame          # accepted matches, with seq
     extracted: DataFrame        # EXTRACTED_COLUMNS
     rule_sheets: DataFrame      # parsed rule entries, one row per (entry, sheet)
+    body: DataFrame             # body tokens with normal form, amount flag and next amounts
 
     def keep_tokens(self) -> None:
-        """Keep the token stream (memory, spilling to disk) while several
-        outputs are written from it; lost blocks are recomputed."""
+        """Keep the token stream and the body look-up (memory, spilling to
+        disk) while several outputs are written from them; the per-block
+        summaries and the label look-ahead then read them once. Lost blocks
+        are recomputed from their lineage."""
         self.tokens.persist(StorageLevel.MEMORY_AND_DISK)
+        self.body.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
+        self.body.unpersist()
         self.tokens.unpersist()
         self.rule_sheets.unpersist()
 
@@ -75,7 +80,7 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
         ["file_id", "sheet"],
     ).select(*EXTRACTED_COLUMNS)
     return Extraction(routed_reports, routed_sheets, rules, toks, headers, candidates, matches, extracted,
-                      rule_sheets)
+                      rule_sheets, body)
 
 
 def facts_from_extracted(extracted: DataFrame, headers: DataFrame) -> DataFrame:
