@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents, let, rows_where, split_words
 
 RUNS = 4
@@ -52,7 +53,7 @@ def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> Da
 
 def recurring_lines(docs: DataFrame) -> DataFrame:
     """The lines to drop: doc_id, text_hash and lines, an array of places."""
-    templates = line_templates(docs)
+    templates = stored(line_templates(docs), "line-templates")
     recurring = (
         templates.groupBy("template")
         .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
