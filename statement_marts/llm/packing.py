@@ -11,8 +11,10 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from functools import lru_cache
+from itertools import accumulate, islice
 from pathlib import Path
 
 import numpy as np
@@ -27,6 +29,7 @@ from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents
 
 END_OF_TEXT = 2
+ROWS_AT_ONCE = 1000
 
 
 class WordTokenizer:
@@ -36,22 +39,23 @@ class WordTokenizer:
     never joins what stands on both sides of it.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 500_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.remembered, self.ids = remembered, {}
+        self.remembered, self.ids = remembered, {}  # ids as bytes, which take a third of a list's memory
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
         words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         coded = words.flatten().dictionary_encode()
         vocabulary = coded.dictionary.to_pylist()
-        if len(self.ids) > self.remembered:
-            self.ids.clear()
         new = [w for w in vocabulary if w not in self.ids]
-        self.ids.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        known = [self.ids[w] for w in vocabulary]
-        lengths = np.fromiter(map(len, known), np.int64, len(known))
-        flat = np.fromiter(chain.from_iterable(known), np.int32, int(lengths.sum()))
+        encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        fresh = {w: array("i", e.ids).tobytes() for w, e in zip(new, encodings, strict=True)}
+        known = [self.ids.get(w) or fresh.get(w, b"") for w in vocabulary]
+        # The words that come first are the frequent ones, so they stay.
+        self.ids.update(islice(fresh.items(), max(0, self.remembered - len(self.ids))))
+        lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        flat = np.frombuffer(b"".join(known), np.int32)
         index = coded.indices.to_numpy(zero_copy_only=False)
         sizes = lengths[index]
         ends = np.cumsum(sizes)
@@ -62,14 +66,27 @@ class WordTokenizer:
         return ids, np.diff(text_ends, prepend=0)
 
 
+@lru_cache(maxsize=1)
+def shared_tokenizer(tokenizer_json: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(tokenizer_json)
+
+
+def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces small enough to hold several arrays of their ids."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+            yield batch.slice(at, ROWS_AT_ONCE)
+
+
 def tokenized(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """One row a document with its ids, the partition that tokenized it and
     its place among that partition's ids."""
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, part, start = WordTokenizer(shipped.value), TaskContext.get().partitionId(), 0
-        for batch in batches:
+        tokenizer, part, start = shared_tokenizer(shipped.value), TaskContext.get().partitionId(), 0
+        for batch in slices(batches):
             ids, sizes = tokenizer.encode(batch.column("text"))
             ids = np.insert(ids, np.cumsum(sizes), END_OF_TEXT)
             ends = np.cumsum(sizes + 1)
@@ -107,7 +124,7 @@ def pack(docs: DataFrame, tokenizer_json: str, length: int = 4096) -> DataFrame:
     shipped = docs.sparkSession.sparkContext.broadcast(before)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             part, sizes = (batch.column(c).to_numpy() for c in ("part", "doc_tokens"))
             begins = np.array([shipped.value[p] for p in part.tolist()], np.int64) + batch.column("part_start").to_numpy()
             pieces = (begins + sizes - 1) // length - begins // length + 1
