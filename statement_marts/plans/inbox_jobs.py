@@ -169,7 +169,7 @@ def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
     Besides the extracted rows it stores, under one run folder: the sheet
     headers, the rejects (with reasons), the cleaned sheets of every report
     (replacing that report's earlier output) and the triple counts per
-    cleaned sheet. The token stream is computed once for all of them.
+    workbook and sheet. The token stream is computed once for all of them.
     """
     report_files, cells, rule_entries = _inputs(spark, folder)
     out = new_run_folder(spark, "extract_indicators")
@@ -182,7 +182,8 @@ def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
     sinks.overwrite_table(X.quarantine(report_files, cells, ex, headers), f"{out}/rejects")
     cleaned = X.cleaned_rows(ex.routed_sheets, headers, extracted)
     sinks.write_per_report(cleaned, f"{out}/cleaned")
-    sinks.overwrite_table(reshape.extraction_counts(cleaned), f"{out}/extraction_counts")
+    counts = extracted.groupBy("file_id", "file_name", "sheet").agg(F.count("*").alias("n_matches"))
+    sinks.overwrite_table(counts, f"{out}/extraction_counts")
     return extracted.select(*X.EXTRACTED_COLUMNS)
 
 
