@@ -39,7 +39,7 @@ class WordTokenizer:
     never joins what stands on both sides of it.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.remembered, self.ids = remembered, {}  # ids as bytes, which take a third of a list's memory
 
