@@ -184,7 +184,9 @@ def archive_pages(pages: DataFrame) -> DataFrame:
         return F.expr(f"try_cast(regexp_extract({record_id}, 'page:([^:]*):', 1) AS BIGINT)")
 
     digest = F.coalesce("payload_digest", "original_digest")
-    return records.join(originals, "refers_to", "left").select(
+    # Responses refer to nothing; in the join they would all meet in one task.
+    revisits = records.where("refers_to IS NOT NULL").join(originals, "refers_to", "left")
+    return revisits.unionByName(records.where("refers_to IS NULL"), allowMissingColumns=True).select(
         page("record_id").alias("page_id"), F.coalesce("payload_bytes", "original_bytes").alias("payload_bytes"), digest.alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"),
         F.coalesce(F.concat(F.lit("sha256:"), digest) == F.col("stated_digest"), F.lit(False)).alias("intact"))
