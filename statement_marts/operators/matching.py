@@ -21,17 +21,19 @@ As Spark operations:
    possible start its look-ahead. Only starts whose normal form is a word
    prefix of a label are expanded, and their prefixes are joined to the
    labels: these are the label candidates.
-3. Which candidates the scan accepts depends on the last accepted one, so a
-   fold runs over each sheet's candidates, sorted by start (a few per sheet,
+3. Which candidates the scan accepts depends on the last accepted one, so it
+   walks along each sheet's candidates, sorted by start (a few per sheet,
    never the whole token stream).
 
-All steps but the fold work on the row-block partitions laid out by
+All steps but the walk work on the row-block partitions laid out by
 tokens.flatten_cells, with small per-block tables carrying what crosses a
 block boundary; the joins with rules use equi-keys.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -182,21 +184,29 @@ def select_matches(candidates: DataFrame) -> DataFrame:
     A candidate is accepted when its start is at or after the position the
     last accepted match resumed at; it then consumes its span and its two
     amounts. seq numbers the accepted matches from 0 in scan order.
+
+    Each candidate leads to the first one at or after its resume position, so
+    the scan is a walk along these steps: its time grows with the number of
+    candidates, of which a sheet has at most one per cell.
     """
-    cand = F.struct("start", "end", "resume", "label_norm", "indicator", "v1", "v2")
-    per_sheet = candidates.groupBy("file_id", "file_name", "sheet").agg(
-        F.array_sort(F.collect_list(cand)).alias("c"))
-    init = F.struct(F.lit(FIRST_BODY_POS).cast("long").alias("next"),
-                    F.array().cast(per_sheet.schema["c"].dataType).alias("acc"))
-    fold = F.aggregate(
-        "c", init,
-        lambda st, x: F.when(
-            x["start"] >= st["next"],
-            F.struct(x["resume"].alias("next"), F.concat(st["acc"], F.array(x)).alias("acc")),
-        ).otherwise(st),
-    )
+    @F.pandas_udf("array<int>")
+    def accepted(starts: pd.Series, resumes: pd.Series) -> pd.Series:
+        def walk(start: np.ndarray, resume: np.ndarray) -> list[int]:
+            following = np.searchsorted(start, resume).tolist()
+            at, taken = 0, []
+            while at < len(following):
+                taken.append(at)
+                at = following[at]
+            return taken
+
+        return pd.Series([walk(s, r) for s, r in zip(starts, resumes)], dtype=object)
+
+    cand = F.struct(F.col("start").cast("long").alias("start"), "end", "resume", "label_norm", "indicator", "v1", "v2")
+    per_sheet = candidates.groupBy("file_id", "file_name", "sheet").agg(F.sort_array(F.collect_list(cand)).alias("c"))
+    walked = per_sheet.withColumn("_taken", accepted("c.start", "c.resume"))
     return (
-        per_sheet.select("file_id", "file_name", "sheet", F.posexplode(fold["acc"]).alias("seq", "m"))
+        walked.select("file_id", "file_name", "sheet",
+                      F.posexplode(F.transform("_taken", lambda i: F.col("c")[i])).alias("seq", "m"))
         .select("file_id", "file_name", "sheet", F.col("seq").cast("int").alias("seq"),
-                "m.start", "m.end", "m.label_norm", "m.indicator", "m.v1", "m.v2")
+                F.col("m.start").cast("int").alias("start"), "m.end", "m.label_norm", "m.indicator", "m.v1", "m.v2")
     )

@@ -76,6 +76,21 @@ def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
     )
 
 
+def first_tokens(cells: DataFrame, n: int = 3) -> DataFrame:
+    """The first n tokens of each sheet, as flatten_cells gives them.
+
+    Spark applies the rank limit in each task before the shuffle, so only a
+    few cells a sheet and task move.
+    """
+    rank = F.dense_rank().over(sheet_window())
+    return (
+        cells.where(F.col("text").isNotNull()).select(*SHEET_KEY, "row", "col", "text")
+        .withColumn("_rank", rank).where(F.col("_rank") <= n)
+        .groupBy(*SHEET_KEY, "_rank").agg(F.first("text").alias("text"))
+        .select(*SHEET_KEY, (F.col("_rank") - 1).alias("pos"), trim_ws("text").alias("token"))
+    )
+
+
 def tokens(cells: DataFrame) -> DataFrame:
     """flatten_cells without the cell coordinates and blocks."""
     return flatten_cells(cells).select(*SHEET_KEY, "pos", "token")
@@ -164,6 +179,16 @@ def frequent_row_labels(token_stream: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def frequent_row_labels_approx(token_stream: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """Estimates of the k most frequent row labels per statement type, from
+    a summary of at most `tracked` labels a type."""
+    top = F.expr(f"approx_top_k(label_norm, {k}, {tracked})")
+    return (
+        row_labels(token_stream).groupBy("stype").agg(top.alias("top")).select("stype", F.inline("top"))
+        .select("stype", F.col("item").alias("label_norm"), F.col("count").alias("occurrences"))
+    )
+
+
 def content_fingerprints(cells: DataFrame) -> DataFrame:
     """(file_id, cells, h1, h2): an order-free fingerprint of the set of
     distinct (sheet, row, col, kind, text) of each file.

@@ -224,10 +224,10 @@ def run_incremental_mart_refresh(spark: SparkSession, folder: str,
     """Keep both marts current while facts arrive, recomputing only banks
     that received facts.
 
-    Marts are stored partitioned by Bank. The staging table first holds the
+    Marts are stored with a folder per bank. The staging table first holds the
     facts loaded before `start` and the marts are built over them; then the
     later facts are appended one load year at a time, and after each batch
-    only the Bank folders of banks in the batch are rewritten (dynamic
+    only the folders of banks in the batch are rewritten (dynamic
     partition overwrite), from those banks' whole history in staging.
     Returns the income statement mart after the last batch.
     """
@@ -257,7 +257,8 @@ def write_bank_marts(facts: DataFrame, bs_path: str, is_path: str, mode: str) ->
     """
     m = metrics.intermediate_metrics(facts)
     for df, p in ((marts.balance_sheet_ratios(m), bs_path), (marts.income_statement_rows(m), is_path)):
-        writer = df.write.mode("overwrite").partitionBy("Bank")
+        # Bank itself stays in the files: a folder name keeps neither its type nor an empty name.
+        writer = df.withColumn("bank_folder", F.col("Bank")).write.mode("overwrite").partitionBy("bank_folder")
         if mode == "dynamic":
             writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(p)

@@ -19,7 +19,6 @@ from statement_marts.operators import (
     reshape,
     routing,
     rule_checks,
-    sketches,
     tokens,
 )
 from statement_marts.operators.marts import BALANCE_SHEET_COLUMNS, MART_ORDER
@@ -114,7 +113,7 @@ def run_flatten_cells(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_sheet_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Title, the two column dates and a usability status per sheet."""
-    return tokens.sheet_headers(tokens.tokens(read_table(spark, folder, "sheet_cells")))
+    return tokens.sheet_headers(tokens.first_tokens(read_table(spark, folder, "sheet_cells")))
 
 
 def run_normalize_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,8 +134,7 @@ def run_frequent_row_labels(spark: SparkSession, folder: str) -> DataFrame:
 def run_frequent_row_labels_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated 20 most frequent row labels per statement type, in one pass
     with bounded memory per task."""
-    labels = tokens.row_labels(tokens.tokens(read_table(spark, folder, "sheet_cells")))
-    return sketches.frequent_items_approx(labels)
+    return tokens.frequent_row_labels_approx(tokens.tokens(read_table(spark, folder, "sheet_cells")))
 
 
 def run_identical_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -147,7 +145,7 @@ def run_identical_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_header_period_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Sheets whose header date is not the quarter named by the file."""
-    headers = tokens.sheet_headers(tokens.tokens(read_table(spark, folder, "sheet_cells")))
+    headers = tokens.sheet_headers(tokens.first_tokens(read_table(spark, folder, "sheet_cells")))
     return tokens.header_period_mismatch(read_table(spark, folder, "report_files"), headers)
 
 

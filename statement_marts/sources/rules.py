@@ -13,7 +13,7 @@ the last occurrence wins, as when the object is loaded as a dictionary.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statement_marts.functions.text import normalize_label
@@ -24,6 +24,17 @@ RULE_SCHEMA = (
 )
 
 
+def read_rule_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The entries of all '<rule key>.json' files under folder, each an
+    object from report file names to their rules: rule_key, file_name,
+    spec_json and entry_id (rule key and file name)."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.json").option("recursiveFileLookup", "true").load(folder)
+    reports = F.from_json(F.decode("content", "UTF-8"), "map<string, string>")
+    return files.select(
+        F.regexp_extract("path", r"([^/]*)\.json$", 1).alias("rule_key"), F.explode(reports).alias("file_name", "spec_json"),
+    ).withColumn("entry_id", F.concat_ws("/", "rule_key", "file_name"))
+
+
 def _last_per_key(entries: F.Column) -> F.Column:
     """Keep only the last entry of each key in an array of map entries."""
     n = F.size(entries)
