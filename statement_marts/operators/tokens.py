@@ -209,8 +209,9 @@ def content_fingerprints(cells: DataFrame) -> DataFrame:
 def identical_workbooks(report_files: DataFrame, cells: DataFrame) -> DataFrame:
     """Files whose cell content repeats another file's exactly.
 
-    Files are grouped by content fingerprint; in a group of two or more,
-    the original is the file received first (then the smallest file_id).
+    Files with equal fingerprints are candidates; the first received (then
+    the smallest file_id) is the original, and the others count as copies
+    once every cell has been found in it.
     """
     fp = content_fingerprints(cells).join(
         report_files.select("file_id", "file_name", "received_at"), "file_id")
@@ -218,11 +219,20 @@ def identical_workbooks(report_files: DataFrame, cells: DataFrame) -> DataFrame:
     groups = fp.groupBy(*key).agg(
         F.count("*").alias("_n"),
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("original"))
-    return (
-        fp.join(groups.where(F.col("_n") > 1), key)
-        .select("file_id", "file_name", "received_at", "original",
-                (F.col("file_id") == F.col("original")).alias("is_original"))
+    alike = fp.join(groups.where(F.col("_n") > 1), key)
+
+    place = ["sheet", "row", "col"]
+    value = F.struct("kind", "text")
+    content = cells.select("file_id", *place, value.alias("value")).distinct()
+    copied = content.join(alike.where("file_id <> original").select("file_id", "original", "cells"), "file_id")
+    source = content.select(F.col("file_id").alias("original"), *place, F.col("value").alias("source"))
+    copies = (
+        copied.join(source, ["original", *place]).where(F.col("value").eqNullSafe(F.col("source")))
+        .groupBy("file_id", "original", "cells").agg(F.count("*").alias("_same")).where("_same = cells")
     )
+    confirmed = copies.select("file_id").union(copies.select("original")).distinct()
+    return alike.join(confirmed, "file_id", "left_semi").select(
+        "file_id", "file_name", "received_at", "original", (F.col("file_id") == F.col("original")).alias("is_original"))
 
 
 def header_period_mismatch(report_files: DataFrame, headers: DataFrame) -> DataFrame:
