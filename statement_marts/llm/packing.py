@@ -9,6 +9,7 @@ next window, so only the last window of all is not full.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
@@ -30,27 +31,53 @@ from statement_marts.llm.text import documents
 
 END_OF_TEXT = 2
 ROWS_AT_ONCE = 1000
+WORDS_AT_ONCE = 100
 
 
 class WordTokenizer:
     """Tokenizes word by word and remembers words, most of which recur.
 
     This equals tokenizing whole texts if the tokenizer drops white space and
-    never joins what stands on both sides of it.
+    joins neither what stands on both sides of it nor a letter with a full
+    stop or comma.
     """
 
     def __init__(self, tokenizer_json: str, remembered: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.ends_word[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
         self.remembered, self.ids = remembered, {}  # ids as bytes, which take a third of a list's memory
 
+    def ids_of(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of each word.
+
+        Words of letters alone go through the tokenizer many at a time, which
+        takes half as long, and are told apart by the ids that end a word. If
+        a group has more such ids than words, its words go one by one.
+        """
+        letters, single, found = [w for w in words if w.isalpha()], [w for w in words if not w.isalpha()], {}
+        groups = [letters[at : at + WORDS_AT_ONCE] for at in range(0, len(letters), WORDS_AT_ONCE)]
+        encodings = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, encoding in zip(groups, encodings, strict=True):
+            ids = np.array(encoding.ids, np.int32)
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            if len(ends) == len(group):
+                raw = ids.tobytes()
+                found.update((w, raw[a:b]) for w, a, b in zip(group, [0, *ends], ends))
+            else:
+                single += group
+        encodings = self.tokenizer.encode_batch_fast(single, add_special_tokens=False)
+        found.update((w, array("i", e.ids).tobytes()) for w, e in zip(single, encodings, strict=True))
+        return found
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([.,]+)(\s|$)", r"\1 \2\3")
+        words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         vocabulary = coded.dictionary.to_pylist()
-        new = [w for w in vocabulary if w not in self.ids]
-        encodings = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        fresh = {w: array("i", e.ids).tobytes() for w, e in zip(new, encodings, strict=True)}
+        fresh = self.ids_of([w for w in vocabulary if w not in self.ids])
         known = [self.ids.get(w) or fresh.get(w, b"") for w in vocabulary]
         # The words that come first are the frequent ones, so they stay.
         self.ids.update(islice(fresh.items(), max(0, self.remembered - len(self.ids))))
