@@ -76,9 +76,10 @@ class WordTokenizer:
         apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([.,]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
-        vocabulary = coded.dictionary.to_pylist()
-        fresh = self.ids_of([w for w in vocabulary if w not in self.ids])
-        known = [self.ids.get(w) or fresh.get(w, b"") for w in vocabulary]
+        vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = list(map(self.ids.get, vocabulary))
+        fresh = self.ids_of([w for w, ids in zip(vocabulary, known, strict=True) if ids is None])
+        known = [fresh[w] if ids is None else ids for w, ids in zip(vocabulary, known, strict=True)]
         # The words that come first are the frequent ones, so they stay.
         self.ids.update(islice(fresh.items(), max(0, self.remembered - len(self.ids))))
         lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
