@@ -42,7 +42,7 @@ class WordTokenizer:
     stop or comma.
     """
 
-    def __init__(self, tokenizer_json: str, remembered: int = 400_000):
+    def __init__(self, tokenizer_json: str, remembered: int = 600_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         suffix = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
         self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
