@@ -38,6 +38,7 @@ class Extraction:
     extracted: DataFrame        # EXTRACTED_COLUMNS
     rule_sheets: DataFrame      # parsed rule entries, one row per (entry, sheet)
     body: DataFrame             # body tokens with normal form, amount flag and next amounts
+    placed: DataFrame           # tokens with the row and column of their cells
 
     def keep_tokens(self) -> None:
         """Keep the token stream and the body look-up (memory, spilling to
@@ -69,7 +70,8 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
     k = matching.max_label_words(labels)
 
     sheet_cells = cells.join(configured, ["file_id", "sheet"])
-    toks = tokens.flatten_cells(sheet_cells, carry=("file_name",), rows_per_block=rows_per_block).drop("row", "col")
+    placed = tokens.flatten_cells(sheet_cells, carry=("file_name",), rows_per_block=rows_per_block)
+    toks = placed.drop("row", "col")
     headers = tokens.sheet_headers(toks)
     body = matching.with_amount_lookahead(toks.where(F.col("pos") >= matching.FIRST_BODY_POS))
     candidates = matching.label_candidates(body, labels, k)
@@ -80,7 +82,7 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
         ["file_id", "sheet"],
     ).select(*EXTRACTED_COLUMNS)
     return Extraction(routed_reports, routed_sheets, rules, toks, headers, candidates, matches, extracted,
-                      rule_sheets, body)
+                      rule_sheets, body, placed)
 
 
 def facts_from_extracted(extracted: DataFrame, headers: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from statement_marts.operators import (
     matching,
+    printed,
     reports,
     reshape,
     routing,
@@ -161,6 +162,21 @@ def run_label_candidates(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "sheet", "start", "end", "label_norm", "indicator")
 
 
+def _printed_figures(spark: SparkSession, folder: str) -> DataFrame:
+    ex = _extraction(spark, folder)
+    return printed.printed_figures(ex.candidates, ex.placed, ex.headers)
+
+
+def run_printed_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Each configured line item as its own line and date column print it."""
+    return _printed_figures(spark, folder).drop("statement_date")
+
+
+def run_restated_comparatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Comparative figures that differ from what was first reported."""
+    return printed.restated_comparatives(_printed_figures(spark, folder), read_table(spark, folder, "report_files"))
+
+
 def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Extract configured line items from every routed sheet.
 
