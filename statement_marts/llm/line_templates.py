@@ -3,7 +3,8 @@
 Lines are parsed the way log messages are, down a tree of fixed depth: by
 token count, then by leading tokens, tokens with a digit standing for any
 value. Below that, the rest of a line is cut into four runs, and lines that
-agree on three of them share a template whose fourth run is variable.
+agree on three of them share a template whose fourth run is variable. A short
+line has one template, its own wording, so that only exact repeats share it.
 
 A template found in two or more documents keeps its lines in the document
 with the smallest id and loses them everywhere else.
@@ -24,15 +25,16 @@ def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> Da
     """The templates of every line: doc_id, text_hash, line (its place) and
     template, with RUNS rows a line.
 
-    Lines of fewer than min_tokens tokens have none: a few common words
-    recur by chance.
+    Lines of fewer than min_tokens tokens have one row, made of all their
+    tokens with their digits: a few words that differ in one say something
+    else. Blank lines have none.
     """
     lines = docs.select(
         F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"),
     )
     tokens = lines.select(
         "doc_id", "text_hash", "line",
-        split_words(F.regexp_replace("content", "[^ \t-\r]*[0-9][^ \t-\r]*", "0")).alias("tokens"),
+        split_words(F.regexp_replace("content", "[^ \t-\r]*[0-9][^ \t-\r]*", "0")).alias("tokens"), "content",
     )
     rest = F.greatest(F.size("tokens") - leading, F.lit(0))
 
@@ -45,10 +47,11 @@ def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> Da
         "doc_id", "text_hash", "line", F.size("tokens").alias("n_tokens"),
         F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"),
         F.array(*[run(k) for k in range(RUNS)]).alias("runs"),
+        F.when(F.size("tokens") < min_tokens, F.xxhash64(split_words(F.col("content")))).alias("wording"),
     )
     fixed = [F.xxhash64(F.lit(free), "leaf", *[F.col("runs")[k] for k in range(RUNS) if k != free]) for free in range(RUNS)]
-    return parsed.select(
-        "doc_id", "text_hash", "line", F.explode(F.when(F.col("n_tokens") >= min_tokens, F.array(*fixed))).alias("template"))
+    templates = F.when(F.col("n_tokens") >= min_tokens, F.array(*fixed)).when(F.col("n_tokens") > 0, F.array("wording"))
+    return parsed.select("doc_id", "text_hash", "line", F.explode(templates).alias("template"))
 
 
 def recurring_lines(docs: DataFrame) -> DataFrame:

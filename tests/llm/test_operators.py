@@ -91,6 +91,12 @@ def test_recurring_lines_stay_in_the_first_document(spark, empty):
     assert line_templates.without_recurring_lines(empty).count() == 0
 
 
+def test_short_lines_go_if_repeated_exactly(spark):
+    rows = [(1, "Read more\n\nTable 4"), (2, "own text\n\nRead  more\nTable 5"), (3, "Table 4\nlast")]
+    found = {r.row.doc_id: r.clean_text for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "own text\n\nTable 5", 3: "last"}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, empty):
     prints = {k: simhash.fingerprint(t) & (1 << 64) - 1 for k, t in texts.items()}
     component = {k: k for k in texts}
