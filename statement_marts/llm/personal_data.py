@@ -80,21 +80,17 @@ DIGIT = "|".join(DIGITS)
 REWRITES = re.compile(rf"""(?ix)
     (?P<at> \s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s* | (?<=[a-z0-9])\s+at\s+(?=[a-z0-9-]+(?:\s+dot\s+|\s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>])))
   | (?P<dot> \s*[\[({{<]\s*(?:dot|\.)\s*[\])}}>]\s* | (?<=[a-z0-9])\s+dot\s+(?=[a-z0-9]))
-  | (?P<plus> \bplus\s+(?=(?:{DIGIT}|[0-9])\b))
+  | (?P<plus> \bplus\s+(?=(?:{DIGIT}|[0-9]+)\b))
   | \b(?P<digit> {DIGIT})\b (?:[\s,-]+(?=(?:{DIGIT}|[0-9])\b))?
   | (?P<nothing> [­​-‍⁠﻿]+)
 """)
 STANDS_FOR = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
-# One of these is in every text that REWRITES changes so that something new can be found.
-HINTS = re.compile(rf"(?i)[\[({{<]\s*(?:at|dot|[@.])\s*[\])}}>]|\sdot\s|\b(?:{DIGIT})[\s,-]+(?:{DIGIT}|[0-9])\b")
 
 
 def disguised(text: str, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """Spans that only show in the rewritten text and aren't inside known ones."""
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     strange = not text.isascii() and LOOKALIKE.search(text)
-    if not strange and not HINTS.search(text):
-        return found
     alike = text.translate(LOOKALIKES) if strange else text
     # Pieces of the new text: where each begins there, and its place in the old text.
     pieces, begins, sources, new, old = [], [], [], 0, 0
@@ -111,6 +107,8 @@ def disguised(text: str, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
         add(alike[old : m.start()], old, m.start(), True)
         add(DIGITS[m["digit"].lower()] if m["digit"] else STANDS_FOR[m.lastgroup], m.start(), m.end("digit") if m["digit"] else m.end(), False)
         old = m.end()
+    if not strange and not old:
+        return found
     add(alike[old:], old, len(alike), True)
     rewritten = "".join(pieces)
 

@@ -195,6 +195,11 @@ def test_archives_round_trip(spark):
     ("Write john dot smith at example dot com today", "", ["john dot smith at example dot com"]),
     ("ip 10.0.0.1 and 999.1.1.1", "ip:3:11", []),
     ("four one one one one one one one one one one one one one one one", "", ["four" + " one" * 15]),
+    ("call plus 44 20 7946 0958", "", ["plus 44 20 7946 0958"]),
+    ("call plus 1 415 555 2671", "", ["plus 1 415 555 2671"]),
+    ("call plus one 415 555 2671", "", ["plus one 415 555 2671"]),
+    ("card 4111 1111 1111 111 one", "", ["4111 1111 1111 111 one"]),
+    ("host 10.0.0.one", "", ["10.0.0.one"]),
     ("look at example.com for one or two dots", "", []),
 ])
 def test_personal_data(text, plain, more):
