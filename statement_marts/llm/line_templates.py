@@ -2,70 +2,84 @@
 
 Lines are parsed the way log messages are, down a tree of fixed depth: by
 token count, then by leading tokens, tokens with a digit standing for any
-value. Below that, the rest of a line is cut into four runs, and lines that
-agree on three of them share a template whose fourth run is variable. A short
-line has one template, its own wording, so that only exact repeats share it.
-
-A template found in two or more documents keeps its lines in the document
-with the smallest id and loses them everywhere else.
+value. Below that, the rest of a line is cut into more runs than it may have
+variable tokens, so that two lines of one kind agree on a whole run at least.
+Each such run is a template with everything else variable, and proposes the
+first document's line for comparison, token by token. A short line has one
+template, its own wording, so that only exact repeats share it.
+
+A line that matches one of an earlier document is lost; what it matches
+stays there, unless it repeats a still earlier one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents, let, rows_where, split_words
 
-RUNS = 4
+# Lines of fewer tokens than MANY are told apart by two of RUNS runs, as one
+# would be a few common words; longer ones by one run for each RUNS tokens.
+RUNS, MANY = 5, 20
 
 
 def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> DataFrame:
-    """The templates of every line: doc_id, text_hash, line (its place) and
-    template, with RUNS rows a line.
+    """Every line that isn't blank: id, doc_id, text_hash, line (its place),
+    tokens (a short hash of each) and templates.
 
-    Lines of fewer than min_tokens tokens have one row, made of all their
+    Lines of fewer than min_tokens tokens have one template, made of all their
     tokens with their digits: a few words that differ in one say something
-    else. Blank lines have none.
+    else.
     """
-    lines = docs.select(
+    lines = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"),
     )
-    tokens = lines.select(
-        "doc_id", "text_hash", "line",
-        split_words(F.regexp_replace("content", "[^ \t-\r]*[0-9][^ \t-\r]*", "0")).alias("tokens"), "content",
+    words = lines.select(
+        "doc_id", "text_hash", "line", "content",
+        split_words(F.regexp_replace("content", "[^ \t-\r]*[0-9][^ \t-\r]*", "0")).alias("words"),
     )
-    rest = F.greatest(F.size("tokens") - leading, F.lit(0))
-
-    def run(k: int):
-        start = F.floor(rest * k / RUNS).cast("int")
-        end = F.floor(rest * (k + 1) / RUNS).cast("int")
-        return F.xxhash64(F.slice("tokens", start + leading + 1, end - start))
-
-    parsed = tokens.select(
-        "doc_id", "text_hash", "line", F.size("tokens").alias("n_tokens"),
-        F.xxhash64(F.size("tokens"), F.slice("tokens", 1, leading)).alias("leaf"),
-        F.array(*[run(k) for k in range(RUNS)]).alias("runs"),
-        F.when(F.size("tokens") < min_tokens, F.xxhash64(split_words(F.col("content")))).alias("wording"),
+    n_words = F.size("words")
+    rest, n_runs = n_words - leading, F.greatest(F.lit(RUNS), F.floor(n_words / RUNS).cast("int") + 1)
+    parsed = words.select(
+        "*", rest.alias("rest"), n_runs.alias("n_runs"), F.xxhash64(n_words, F.slice("words", 1, leading)).alias("leaf"))
+
+    def run(k: Column) -> Column:
+        start, end = (F.floor(F.col("rest") * at / F.col("n_runs")).cast("int") for at in (k, k + 1))
+        return F.xxhash64("leaf", k, F.slice("words", start + leading + 1, end - start))
+
+    runs = F.transform(F.sequence(F.lit(0), F.col("n_runs") - 1), run)
+    in_pairs = let(runs, lambda r: F.array(*[F.xxhash64(r[i], r[j]) for i, j in combinations(range(RUNS), 2)]))
+    return parsed.where(n_words > 0).select(
+        F.monotonically_increasing_id().alias("id"), "doc_id", "text_hash", "line",
+        F.transform("words", lambda w: (F.pmod(F.xxhash64(w), F.lit(1 << 16)) - (1 << 15)).cast("short")).alias("tokens"),
+        F.when(n_words < min_tokens, F.array(F.xxhash64(split_words(F.col("content"))))).when(n_words < MANY, in_pairs).otherwise(runs).alias("templates"),
     )
-    fixed = [F.xxhash64(F.lit(free), "leaf", *[F.col("runs")[k] for k in range(RUNS) if k != free]) for free in range(RUNS)]
-    templates = F.when(F.col("n_tokens") >= min_tokens, F.array(*fixed)).when(F.col("n_tokens") > 0, F.array("wording"))
-    return parsed.select("doc_id", "text_hash", "line", F.explode(templates).alias("template"))
 
 
-def recurring_lines(docs: DataFrame) -> DataFrame:
-    """The lines to drop: doc_id, text_hash and lines, an array of places."""
-    templates = stored(line_templates(docs), "line-templates")
+def recurring_lines(docs: DataFrame, min_equal: float = 0.75) -> DataFrame:
+    """The lines to drop: doc_id, text_hash and lines, an array of places.
+
+    min_equal is the share of tokens, rounded down to whole ones, in which a
+    line must agree with that of an earlier document.
+    """
+    lines = stored(line_templates(docs), "line-templates")
+    templates = lines.select("id", "doc_id", F.explode("templates").alias("template"))
     recurring = (
         templates.groupBy("template")
-        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+        .agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"), F.min_by("id", "doc_id").alias("first_id"))
         .where("first_doc < last_doc")
-        .select("template", "first_doc")
+        .select("template", "first_doc", "first_id")
     )
+    proposed = templates.join(recurring, "template").where("doc_id > first_doc").groupBy("id").agg(F.collect_set("first_id").alias("first_ids"))
+    pairs = lines.drop("templates").join(proposed, "id").withColumn("first_id", F.explode("first_ids"))
+    compared = pairs.join(lines.select(F.col("id").alias("first_id"), F.col("tokens").alias("first_tokens")), "first_id")
+    equal = F.size(F.filter(F.zip_with("tokens", "first_tokens", lambda a, b: a == b), lambda same: same))
     return (
-        templates.join(recurring, "template")
-        .where("doc_id > first_doc")
+        compared.where(equal >= F.floor(F.size("tokens") * min_equal))
         .groupBy("doc_id", "text_hash")
         .agg(F.collect_set("line").alias("lines"))
     )

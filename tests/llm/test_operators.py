@@ -97,6 +97,16 @@ def test_short_lines_go_if_repeated_exactly(spark):
     assert found == {1: rows[0][1], 2: "own text\n\nTable 5", 3: "last"}
 
 
+@pytest.mark.parametrize("n", [10, 17, 57])
+def test_lines_recur_with_variable_words_anywhere(spark, n):
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(n)]
+    changed = lambda places: " ".join("other" if i in places else w for i, w in enumerate(words))
+    few, many = {n // 3, n - 1, *([n // 2 + 1] if n > 14 else [])}, set(range(n // 2, n))
+    rows = [(1, changed(())), (2, changed(few)), (3, changed(many))]
+    found = {r.row.doc_id: r.n_dropped for r in line_templates.drop_recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: 0, 2: 1, 3: 0}
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, empty):
     prints = {k: simhash.fingerprint(t) & (1 << 64) - 1 for k, t in texts.items()}
     component = {k: k for k in texts}
