@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+import textwrap
 import zlib
 from collections import Counter
 from pathlib import Path
@@ -224,6 +225,20 @@ def test_licences(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(900, 1, "MIT"), (901, 0, "Apache")}
 
 
+def test_wrapped_licences(spark, docs):
+    mit, gpl = licenses.TEMPLATES["MIT"][2], licenses.TEMPLATES["GPL"][1]
+    rows = [
+        (900, "Own words.\nMore of them\n" + textwrap.fill(mit, 60) + "\n\n" + textwrap.fill(gpl, 70)),
+        (901, "Released under the\n\nMIT License."),
+        (902, "Released under the MIT License.\nReleased under the MIT License.\nand more"),
+    ]
+    notices = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string")
+    found = licenses.find_licenses(docs.select("doc_id", "text").union(notices)).collect()
+    first = rows[0][1].split("\n").index("") + 1
+    assert sorted((r.doc_id, r.paragraph, r.family) for r in found) == [
+        (900, 2, "MIT"), (900, 2, "MIT"), (900, first, "GPL"), (900, first, "GPL"), (902, 0, "MIT"), (902, 1, "MIT")]
+
+
 def test_text_likelihood(docs, empty):
     got = hidden_markov.text_likelihood(docs, rounds=3, n_frequent=20).toPandas()
     assert (got["score"] <= 0).all() and got["score"].sum() > 1.2 * got["base_score"].sum()
