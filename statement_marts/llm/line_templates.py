@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statement_marts.llm.storage import stored
-from statement_marts.llm.text import documents, let, rows_where, split_words
+from statement_marts.llm.text import documents, has_word, let, rows_where, split_words
 
 # Lines of fewer tokens than MANY are told apart by two of RUNS runs, as one
 # would be a few common words; longer ones by one run for each RUNS tokens.
@@ -37,7 +37,7 @@ def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> Da
     """
     lines = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id"), F.xxhash64("text").alias("text_hash"), F.posexplode(F.split("text", "\n")).alias("line", "content"),
-    )
+    ).where(has_word(F.col("content")))
     words = lines.select(
         "doc_id", "text_hash", "line", "content",
         split_words(F.regexp_replace("content", "[^ \t-\r]*[0-9][^ \t-\r]*", "0")).alias("words"),
@@ -53,7 +53,7 @@ def line_templates(docs: DataFrame, leading: int = 2, min_tokens: int = 8) -> Da
 
     runs = F.transform(F.sequence(F.lit(0), F.col("n_runs") - 1), run)
     in_pairs = let(runs, lambda r: F.array(*[F.xxhash64(r[i], r[j]) for i, j in combinations(range(RUNS), 2)]))
-    return parsed.where(n_words > 0).select(
+    return parsed.select(
         F.monotonically_increasing_id().alias("id"), "doc_id", "text_hash", "line",
         F.transform("words", lambda w: (F.pmod(F.xxhash64(w), F.lit(1 << 16)) - (1 << 15)).cast("short")).alias("tokens"),
         F.when(n_words < min_tokens, F.array(F.xxhash64(split_words(F.col("content"))))).when(n_words < MANY, in_pairs).otherwise(runs).alias("templates"),
