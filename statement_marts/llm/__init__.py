@@ -1,6 +1,6 @@
 """Operators that turn a raw web corpus into training data.
 
-Each module holds one operator, working on whole tables, and one run_*
+Each module holds one operator, working on whole tables, and most have a run_*
 query that applies it to the tables in a folder:
 
 url_filter        exact URL block lists without joins (Bloom filter cascade)
@@ -13,4 +13,7 @@ personal_data     personal data, disguised forms included
 warc              web archives with segmented records
 hidden_markov     text likelihood under a hidden Markov model
 decontamination   passages of benchmark items inside documents
+bin_packing       whole documents in as few sequences as possible
+collocations      phrases whose words belong together, by partitioned mining
+conversation_repair  conversations put in order at least cost
 """

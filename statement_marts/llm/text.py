@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = " \t\n\x0b\x0c\r"
+TEXT_BYTES = 16 << 20  # of texts that a task works on together
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,3 +54,15 @@ def rows_where(df: DataFrame, condition: Column, row: Column) -> DataFrame:
     compute expensive ones twice.
     """
     return df.select(F.explode(F.when(condition, F.array(row))).alias("row")).select("row.*")
+
+
+def text_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of about TEXT_BYTES of text, whole rows each."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            done = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, done + TEXT_BYTES, "right")))
+            yield batch.slice(at, end - at)
+            at = end
