@@ -9,7 +9,7 @@ over the whole corpus.
 A shard is as large as its part of the corpus and is mined by many tasks,
 length by length: of a longer phrase, only occurrences whose two shorter parts
 are frequent somewhere are counted. Tasks know the frequent phrases from a bit
-map of fixed size, which may let a rare phrase through but never stops a
+map of bounded size, which may let a rare phrase through but never stops a
 frequent one. A larger corpus fills it more and so saves less work; results
 don't depend on it.
 """
@@ -67,7 +67,8 @@ def mixed(keys: np.ndarray) -> np.ndarray:
 
 
 class PhraseFilter:
-    """Bit maps of the phrases that are frequent in some shard, by length."""
+    """Bit maps of the phrases that are frequent in some shard, by length, each
+    sent to the executors once."""
 
     def __init__(self, bits: int):
         self.bits, self.maps = bits, []
@@ -80,11 +81,11 @@ class PhraseFilter:
         rows = keys.groupBy(word.alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("set")).toArrow()
         bit_map = np.zeros(1 << (self.bits - 6), np.int64)
         bit_map[rows.column("word").to_numpy()] = rows.column("set").to_numpy()
-        self.maps.append(bit_map)
+        self.maps.append(keys.sparkSession.sparkContext.broadcast(bit_map))
 
     def holds(self, length: int, keys: np.ndarray) -> np.ndarray:
         at = keys >> np.uint64(64 - self.bits)
-        words = self.maps[length - 1].view(np.uint64)[at >> np.uint64(6)]
+        words = self.maps[length - 1].value.view(np.uint64)[at >> np.uint64(6)]
         return (words >> (at & np.uint64(63)) & np.uint64(1)).astype(bool)
 
 
@@ -119,7 +120,6 @@ def local_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
     """How often each phrase of the length after those known occurs in each
     shard: shard, key and n, a row for each task or several."""
     length = len(known.maps) + 1
-    shipped = texts.sparkSession.sparkContext.broadcast(known)
 
     def summed(shard: int, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         found, n = np.unique(np.concatenate(keys), return_counts=True)
@@ -131,7 +131,7 @@ def local_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
         for shard, lang, vocabulary, codes in unpacked(batches):
-            *_, (_, keys) = phrases(lang, vocabulary, codes, shipped.value, length)
+            *_, (_, keys) = phrases(lang, vocabulary, codes, known, length)
             waiting[shard].append(keys)
             if sum(map(len, waiting[shard])) > KEYS_AT_ONCE:
                 yield from summed(shard, waiting.pop(shard))
@@ -145,14 +145,13 @@ def exact_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
     """lang, phrase and n over the whole corpus, for all phrases that are
     frequent in some shard and perhaps a few others."""
     longest = len(known.maps)
-    shipped = texts.sparkSession.sparkContext.broadcast(known)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang, vocabulary, codes in unpacked(batches):
             words = pa.array(vocabulary, pa.string())
             ids = codes.astype(np.int64)  # numbers the phrase that starts at each place
-            for length, (at, keys) in enumerate(phrases(lang, vocabulary, codes, shipped.value, longest), start=1):
-                at = at[shipped.value.holds(length, keys)]
+            for length, (at, keys) in enumerate(phrases(lang, vocabulary, codes, known, longest), start=1):
+                at = at[known.holds(length, keys)]
                 if length > 1:
                     ids[at] = ids[at] * len(vocabulary) + codes[at + length - 1]
                 found, first, inverse, n = np.unique(ids[at], return_index=True, return_inverse=True, return_counts=True)
@@ -169,7 +168,8 @@ def exact_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
 def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int, filter_bits: int) -> DataFrame:
     """lang, phrase and n of each phrase of up to longest words that occurs at
     least support times in its language."""
-    known = PhraseFilter(filter_bits)
+    n_words = texts.agg(F.sum("n_words")).first()[0] or 0
+    known = PhraseFilter(min(filter_bits, max(8, n_words.bit_length())))
     local_support = -(-support // shards)
     for _ in range(longest):
         local = local_counts(texts, known).groupBy("shard", "key").agg(F.sum("n").alias("n"))
@@ -196,6 +196,9 @@ def collocations(docs: DataFrame, support: int = 30, longest: int = 4, absorbed_
     of the language) and score. docs needs the columns lang and text; others
     are ignored. A null lang is taken as 'und' and a null text as empty.
     Repeated rows count each time. An empty table gives no rows.
+
+    shards and filter_bits only change how much work it takes: the bit maps
+    have a bit or two for each word of the corpus, and 2 ** filter_bits at most.
     """
     texts = stored(encoded(docs, shards), "encoded-texts")
     frequent = stored(frequent_phrases(texts, support, longest, shards, filter_bits), "frequent-phrases")
