@@ -30,8 +30,8 @@ from pyspark.sql import functions as F
 from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents, text_slices
 
-KEYS_AT_ONCE = 6_000_000  # counted together in a task
-ROWS_OUT = 500_000
+KEYS_AT_ONCE = 2_500_000  # counted together in a task
+ROWS_OUT = 200_000
 STOP = "."  # marks the end of a piece; no word holds a full stop
 
 

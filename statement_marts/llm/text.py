@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 # ASCII white space: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = " \t\n\x0b\x0c\r"
-TEXT_BYTES = 16 << 20  # of texts that a task works on together
+TEXT_BYTES = 6 << 20  # of texts that a task works on together
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
