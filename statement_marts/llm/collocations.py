@@ -182,7 +182,7 @@ def part(words: Column, start: Column | int, length: Column) -> Column:
 
 
 def collocations(docs: DataFrame, support: int = 30, longest: int = 4, absorbed_percent: int = 80,
-                 shards: int = 6, filter_bits: int = 27) -> DataFrame:
+                 shards: int = 3, filter_bits: int = 27) -> DataFrame:
     """Phrases of 2 to longest words with how firmly their words belong together.
 
     Texts are cut into pieces at . , ; : ! ? and line ends, and A to Z are
