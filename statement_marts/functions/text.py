@@ -137,6 +137,11 @@ def report_name_parts(file_name: Column | str) -> dict[str, Column]:
     }
 
 
+def entity_folder(path: Column | str) -> Column:
+    """The entity that a delivery folder 'entity=<code>' names, else NULL."""
+    return F.when(_col(path).contains("/entity="), F.regexp_extract(_col(path), "/entity=([^/]*)/", 1))
+
+
 def quarter_end(year: Column, quarter: Column) -> Column:
     """Last day of a calendar quarter."""
     return F.last_day(F.make_date(year, quarter * 3, F.lit(1)))

@@ -125,7 +125,8 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     body: tokens from pos 3 of the sheets to scan, with file_name and block,
     after with_amount_lookahead. Returns one row per (file_id, sheet, start)
     with the shortest match: end, label_norm, indicator, and the amounts v1,
-    v2 and resume position that follow the end.
+    v2 and resume position that follow the end, with the amounts' own positions
+    v1_pos and v2_pos (NULL for a missing one).
 
     The look-ahead is k - 1 columns taken with lag() over the block in
     descending position, the order the amount look-up already sorted it in;
@@ -174,6 +175,7 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
             F.coalesce(F.col("a1.token"), F.lit("0")).alias("v1"),
             F.coalesce(F.col("a2.token"), F.lit("0")).alias("v2"),
             F.coalesce(F.col("a2.pos").cast("long") + 1, F.lit(END_OF_SHEET)).alias("resume"),
+            F.col("a1.pos").alias("v1_pos"), F.col("a2.pos").alias("v2_pos"),
         )
     )
 
@@ -183,7 +185,8 @@ def select_matches(candidates: DataFrame) -> DataFrame:
 
     A candidate is accepted when its start is at or after the position the
     last accepted match resumed at; it then consumes its span and its two
-    amounts. seq numbers the accepted matches from 0 in scan order.
+    amounts. seq numbers the accepted matches from 0 in scan order. Further
+    columns of the candidates are kept.
 
     Each candidate leads to the first one at or after its resume position, so
     the scan is a walk along these steps: its time grows with the number of
@@ -201,12 +204,13 @@ def select_matches(candidates: DataFrame) -> DataFrame:
 
         return pd.Series([walk(s, r) for s, r in zip(starts, resumes)], dtype=object)
 
-    cand = F.struct(F.col("start").cast("long").alias("start"), "end", "resume", "label_norm", "indicator", "v1", "v2")
+    kept = [c for c in candidates.columns if c not in ("file_id", "file_name", "sheet", "start", "resume")]
+    cand = F.struct(F.col("start").cast("long").alias("start"), "resume", *kept)
     per_sheet = candidates.groupBy("file_id", "file_name", "sheet").agg(F.sort_array(F.collect_list(cand)).alias("c"))
     walked = per_sheet.withColumn("_taken", accepted("c.start", "c.resume"))
     return (
         walked.select("file_id", "file_name", "sheet",
                       F.posexplode(F.transform("_taken", lambda i: F.col("c")[i])).alias("seq", "m"))
         .select("file_id", "file_name", "sheet", F.col("seq").cast("int").alias("seq"),
-                F.col("m.start").cast("int").alias("start"), "m.end", "m.label_norm", "m.indicator", "m.v1", "m.v2")
+                F.col("m.start").cast("int").alias("start"), *[f"m.{c}" for c in kept])
     )

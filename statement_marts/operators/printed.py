@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statement_marts.functions.text import WS_CLASS, report_name_parts
+from statement_marts.functions.text import WS_CLASS, entity_folder, report_name_parts
 
 SHEET_KEY = ["file_id", "sheet"]
 PRINTED_NUMBER = r"^(-?[0-9]+([.][0-9]+)?|[(][0-9]+([.][0-9]+)?[)])$"
@@ -63,9 +63,8 @@ def restated_comparatives(figures: DataFrame, report_files: DataFrame) -> DataFr
     by statement date, and each delivery of a report pairs on its own.
     """
     name = report_name_parts("file_name")
-    entity = F.regexp_extract("path", "/entity=([^/]*)/", 1)
     banks = report_files.where(name["matches"]).select(
-        "file_id", name["bank"].alias("bank"), F.when(F.col("path").contains("/entity="), entity).alias("entity")).distinct()
+        "file_id", name["bank"].alias("bank"), entity_folder("path").alias("entity")).distinct()
     named = figures.join(banks, "file_id")
     earlier = named.where("is_current").select(
         "bank", F.col("entity").alias("same_entity"), "sheet", "indicator", "date",

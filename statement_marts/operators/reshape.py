@@ -4,7 +4,7 @@ counting what they hold."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statement_marts.functions.dates import with_period_dates
@@ -35,9 +35,11 @@ def cleaned_headers(triples: DataFrame) -> DataFrame:
             .withColumn("ok", F.col("date1").isNotNull() & F.col("date2").isNotNull()))
 
 
-def cleaned_to_facts(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
+def cleaned_to_facts(cleaned: DataFrame, bank: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """(facts, rejected sheets) from cleaned sheets.
 
+    bank is the bank's name, by default taken from file_name.
+
     Each body triple with a name gives (name, date1, amount(v1)) and
     (name, date2, amount(v2)); a sheet whose dates do not parse gives
     nothing and is returned as rejected. Nothing is deduplicated.
@@ -51,7 +53,7 @@ def cleaned_to_facts(cleaned: DataFrame) -> tuple[DataFrame, DataFrame]:
                     F.struct(F.col("date2").alias("Date"), F.col("v2").alias("v")))
     facts = rows.select("name", "file_name", "sheet", F.inline(pairs)).select(
         F.col("name").alias("IndicatorName"), "Date", parse_amount("v").alias("IndicatorValue"),
-        bank_from_file_name("file_name").alias("Bank"), F.col("sheet").alias("Type"))
+        (bank_from_file_name("file_name") if bank is None else bank).alias("Bank"), F.col("sheet").alias("Type"))
     rejected = headers.where(~F.col("ok")).select(*CLEANED_KEY, F.lit("bad date").alias("reason"))
     return facts, rejected
 

@@ -19,6 +19,7 @@ from statement_marts.functions.text import bank_from_file_name, parse_amount
 from statement_marts.operators import matching, routing, tokens
 from statement_marts.operators.reports import is_workbook_name
 from statement_marts.sources.rules import parse_rule_sheets, rule_labels
+from statement_marts.sources.sinks import overwrite_table
 
 EXTRACTED_COLUMNS = ["file_id", "file_name", "sheet", "seq", "indicator", "date1", "date2", "v1", "v2"]
 FACT_COLUMNS = ["IndicatorName", "Date", "IndicatorValue", "Bank", "Type"]
@@ -55,9 +56,12 @@ class Extraction:
 
 
 def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
-            rows_per_block: int = tokens.ROWS_PER_BLOCK) -> Extraction:
+            rows_per_block: int = tokens.ROWS_PER_BLOCK, token_table: str | None = None) -> Extraction:
     """Plan the extraction of every configured sheet of every accepted report.
 
+    token_table is a path to write the token stream to. Everything that is then
+    taken from the extraction reads that table instead of the cells.
+
     The rule entries are parsed once and kept (they are small) while the
     plan is built and used; release() frees them with the token stream.
     """
@@ -71,6 +75,9 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
 
     sheet_cells = cells.join(configured, ["file_id", "sheet"])
     placed = tokens.flatten_cells(sheet_cells, carry=("file_name",), rows_per_block=rows_per_block)
+    if token_table:
+        overwrite_table(placed, token_table)
+        placed = cells.sparkSession.read.schema(placed.schema).parquet(token_table)
     toks = placed.drop("row", "col")
     headers = tokens.sheet_headers(toks)
     body = matching.with_amount_lookahead(toks.where(F.col("pos") >= matching.FIRST_BODY_POS))

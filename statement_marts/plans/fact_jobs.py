@@ -219,6 +219,13 @@ def refresh_marts_from_view(spark: SparkSession, view: str, out: str) -> DataFra
     return counts[0].unionByName(counts[1])
 
 
+def rebuild_marts(facts: DataFrame, balance_sheet_table: str, income_statement_table: str) -> None:
+    """Overwrite both named mart tables with the marts of these staged facts."""
+    m = metrics.intermediate_metrics(facts)
+    marts.balance_sheet_ratios(m).write.mode("overwrite").saveAsTable(balance_sheet_table)
+    marts.income_statement_rows(m).write.mode("overwrite").saveAsTable(income_statement_table)
+
+
 def run_incremental_mart_refresh(spark: SparkSession, folder: str,
                                  start: dt.datetime = dt.datetime(2018, 1, 1)) -> DataFrame:
     """Keep both marts current while facts arrive, recomputing only banks

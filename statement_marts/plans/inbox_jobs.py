@@ -162,19 +162,26 @@ def run_label_candidates(spark: SparkSession, folder: str) -> DataFrame:
         "file_id", "sheet", "start", "end", "label_norm", "indicator")
 
 
-def _printed_figures(spark: SparkSession, folder: str) -> DataFrame:
-    ex = _extraction(spark, folder)
+def extraction_of_stored_tokens(spark: SparkSession, folder: str, job: str) -> X.Extraction:
+    """An extraction whose token stream is written once and read from there,
+    for jobs that need tokens, headers and matches together."""
+    return X.extract(*_inputs(spark, folder), token_table=f"{new_run_folder(spark, job)}/tokens")
+
+
+def all_printed_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """The printed figures of every routed sheet in a folder of tables."""
+    ex = extraction_of_stored_tokens(spark, folder, "printed_figures")
     return printed.printed_figures(ex.candidates, ex.placed, ex.headers)
 
 
 def run_printed_figures(spark: SparkSession, folder: str) -> DataFrame:
     """Each configured line item as its own line and date column print it."""
-    return _printed_figures(spark, folder).drop("statement_date")
+    return all_printed_figures(spark, folder).drop("statement_date")
 
 
 def run_restated_comparatives(spark: SparkSession, folder: str) -> DataFrame:
     """Comparative figures that differ from what was first reported."""
-    return printed.restated_comparatives(_printed_figures(spark, folder), read_table(spark, folder, "report_files"))
+    return printed.restated_comparatives(all_printed_figures(spark, folder), read_table(spark, folder, "report_files"))
 
 
 def run_extract_indicators(spark: SparkSession, folder: str) -> DataFrame:

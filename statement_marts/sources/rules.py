@@ -78,7 +78,8 @@ def parse_rule_sheets(rule_entries: DataFrame) -> DataFrame:
 def parse_rule_entries(rule_entries: DataFrame) -> DataFrame:
     """Each entry with valid = its JSON parses as an object of objects."""
     parsed = F.from_json("spec_json", RULE_SCHEMA)
-    return rule_entries.withColumn("valid", parsed.isNotNull())
+    objects = ~F.exists(F.map_values(parsed), lambda v: v.isNull())
+    return rule_entries.withColumn("valid", F.coalesce(objects, F.lit(False)))
 
 
 def standard_name(std_entries: F.Column, label: F.Column) -> F.Column:

@@ -5,12 +5,17 @@ from __future__ import annotations
 
 import json
 import uuid
+import zipfile
 
 from pyspark.sql import functions as F
 
 from statement_marts.operators.matching import select_matches
+from statement_marts.operators.rule_checks import rule_validation
 from statement_marts.plans.fact_jobs import write_bank_marts
-from statement_marts.plans.workbook_jobs import workbook_folder_to_marts
+from statement_marts.plans.workbook_jobs import load_cleaned_workbooks, workbook_folder_to_marts
+from statement_marts.sources.rules import rule_labels
+from statement_marts.sources.tables import RULE_ENTRIES_SCHEMA
+from statement_marts.sources.workbooks import _number_text
 from test_workbook_reader import build
 
 RULES = {"Assets": {"rows to extract": ["Total assets"], "standardization": {"Total assets": "TotalAssets"}}}
@@ -21,6 +26,18 @@ def sheet(*texts: str) -> str:
     return cells + "".join(f"<row><c><v>{t}</v></c></row>" for t in texts[-2:])
 
 
+def damage_data(source, target) -> None:
+    """A copy whose archive is valid but whose first sheet doesn't unpack."""
+    with zipfile.ZipFile(source) as good, zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as bad:
+        for name in good.namelist():
+            bad.writestr(name, good.read(name))
+        start = next(i for i in bad.infolist() if i.filename.startswith("xl/worksheets"))
+        at = start.header_offset + 30 + len(start.filename)
+    data = bytearray(target.read_bytes())
+    data[at : at + 4] = b"\xff" * 4
+    target.write_bytes(data)
+
+
 def test_folder_with_broken_files_loads_the_rest_and_appends(spark, tmp_path):
     inbox, rules = tmp_path / "inbox", tmp_path / "rules"
     inbox.mkdir()
@@ -32,12 +49,14 @@ def test_folder_with_broken_files_loads_the_rest_and_appends(spark, tmp_path):
     (inbox / "~$Nord AQ12025.xlsx").write_bytes(b"lock")
     (inbox / "Nord CQ12025.xlsx").write_bytes((inbox / "Nord AQ12025.xlsx").read_bytes()[:300])
     (inbox / "Nord DQ12025.xlsx").write_bytes(b"")
-    (rules / "Nor.json").write_text(json.dumps({f"Nord {x}Q12025.xlsx": RULES for x in "ABCD"}))
+    damage_data(inbox / "Nord AQ12025.xlsx", inbox / "Nord EQ12025.xlsx")
+    (rules / "Nor.json").write_text(json.dumps({f"Nord {x}Q12025.xlsx": RULES for x in "ABCDE"}))
     run = uuid.uuid4().hex[:8]
     names = [f"{t}_{run}" for t in ("staging", "balance", "income")]
     refused = workbook_folder_to_marts(spark, str(inbox), str(rules), *names)
     reasons = {r.file_name: r.reason for r in refused.collect()}
     assert reasons.pop("Nord CQ12025.xlsx").startswith("BadZipFile")
+    assert reasons.pop("Nord EQ12025.xlsx").startswith("error")  # of the decompressor
     assert reasons == {"Nord BQ12025.xlsx": "bad date", "OtherQ12025.xlsx": "no rule entry",
                        "~$Nord AQ12025.xlsx": "no rule entry", "Nord DQ12025.xlsx": "empty file"}
     facts = spark.table(names[0]).orderBy("Date").select("IndicatorName", F.col("Date").cast("string"), "IndicatorValue", "Bank", "Type")
@@ -65,3 +84,35 @@ def test_bank_names_survive_the_incremental_marts(spark, tmp_path):
     write_bank_marts(facts, *paths, mode="overwrite")
     for path in paths:
         assert sorted(r.Bank for r in spark.read.parquet(path).collect()) == ["", "007"]
+
+
+def test_cleaned_workbooks_keep_empty_cells_in_place(spark, tmp_path):
+    def column(*texts: str | None) -> str:
+        rows = [f'<row r="{i}"><c r="A{i}" t="inlineStr"><is><t xml:space="preserve">{t}</t></is></c></row>' for i, t in enumerate(texts, 1) if t is not None]
+        return "".join(rows)
+
+    for name in ("x", "y"):
+        (tmp_path / name).mkdir()
+    build(tmp_path / "x" / "NordQ12025.xlsx", {
+        "Assets": column("Results", "2025-03-31", "2024-12-31", "TotalAssets", None, " 7 ", None, "1", "2", "Éq", "3"),
+        "Bad": column("Results", "Notes", "x", "TotalAssets", "1", "2")})
+    build(tmp_path / "y" / "NordQ12025.xlsx", {"Assets": column("Results", "2025-03-31", "2024-12-31", "NetIncome", "5", "6")})
+    (tmp_path / "SudQ12025.xlsx").write_bytes(b"no workbook")
+    table = f"staging_{uuid.uuid4().hex[:8]}"
+    refused = load_cleaned_workbooks(spark, str(tmp_path), table)
+    assert sorted((r.file_name.rpartition("/")[2], r.sheet, r.reason.partition(":")[0]) for r in refused.collect()) == [
+        ("NordQ12025.xlsx", "Bad", "bad date"), ("SudQ12025.xlsx", None, "BadZipFile")]
+    facts = [(r.IndicatorName, str(r.Date), r.IndicatorValue, r.Bank, r.Type) for r in spark.table(table).collect()]
+    assert sorted(facts) == [(n, d, v, "Nord", "Assets") for n, d, v in [
+        ("NetIncome", "2024-12-31", 6.0), ("NetIncome", "2025-03-31", 5.0), ("TotalAssets", "2024-12-31", 7.0), ("TotalAssets", "2025-03-31", 0.0),
+        ("Éq", "2024-12-31", 0.0), ("Éq", "2025-03-31", 3.0)]]
+    load_cleaned_workbooks(spark, str(tmp_path), table)
+    spark.catalog.refreshTable(table)
+    assert spark.table(table).count() == 2 * len(facts)
+
+
+def test_invalid_rules_and_long_numbers(spark):
+    entries = spark.createDataFrame([(1, "Nor", "a", '{"A": null}'), (2, "Nor", "b", '{"A": {}}'), (3, "Nor", "c", "[1]")], RULE_ENTRIES_SCHEMA)
+    problems = rule_validation(entries, rule_labels(entries)).select("entry_id", "problem").collect()
+    assert sorted(map(tuple, problems)) == [(1, "invalid json"), (2, "no label list"), (3, "invalid json")]
+    assert [_number_text(v) for v in ("12345678901234567891", "-0", "1E3", "2.50")] == ["12345678901234567891", "0", "1000", "2.5"]
