@@ -108,6 +108,29 @@ def test_lines_recur_with_variable_words_anywhere(spark, n):
     assert found == {1: 0, 2: 1, 3: 0}
 
 
+def test_recurring_lines_match_all_pairs(spark):
+    rng = random.Random(8)
+    base = [" ".join(rng.choice("abcdefgh") * 3 for _ in range(n)) for n in (9, 12, 20, 20, 26, 61)]
+
+    def varied(line: str) -> str:
+        words = line.split(" ")
+        for _ in range(rng.randint(0, len(words) // 2)):
+            words[rng.randrange(2, len(words))] = rng.choice(["new", "7", "x9", "other"])
+        return rng.choice([" ", "  ", "\t"]).join(words)
+
+    rows = [(rng.randint(0, 60), "\n".join(varied(rng.choice(base)) for _ in range(rng.randint(1, 4)))) for _ in range(120)]
+    rows = list({doc_id: (doc_id, text) for doc_id, text in rows}.values())
+    lines = [(d, i, [re.sub(".*[0-9].*", "0", w) for w in line.split()]) for d, text in rows for i, line in enumerate(text.split("\n"))]
+
+    def match(a: list[str], b: list[str]) -> bool:
+        return len(a) == len(b) and a[:2] == b[:2] and sum(x == y for x, y in zip(a, b)) >= int(len(a) * 0.75)
+
+    want = {(d, i) for d, i, words in lines if any(e < d and match(words, other) for e, _, other in lines)}
+    found = line_templates.recurring_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, i) for r in found for i in r.lines} == want
+    assert 20 < len(want) < len(lines) - 20
+
+
 def test_near_duplicates_match_all_pairs(docs, texts, empty):
     prints = {k: simhash.fingerprint(t) & (1 << 64) - 1 for k, t in texts.items()}
     component = {k: k for k in texts}
