@@ -26,8 +26,9 @@ from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents, lower_ascii, split_words
 
 HASH_SEED = 42  # that of Spark's xxhash64()
-# Training reads texts in stretches of this many symbols, so many at a time.
-STRETCH, AT_ONCE = 512, 4096
+# Training reads texts in stretches of this many symbols, and works on so many
+# symbols at a time.
+STRETCH, SYMBOLS_AT_ONCE = 512, 600_000
 
 
 class Model(NamedTuple):
@@ -109,8 +110,9 @@ def forward(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.n
     return total, steps
 
 
-def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, counts: Model) -> None:
-    """Add what the sequences contribute to counts."""
+def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray, opens: np.ndarray, counts: Model) -> None:
+    """Add what the sequences contribute to counts. opens tells which of them
+    start a text."""
     _, steps = forward(model, symbols, starts, lengths, keep=True)
     later, seen, weights = np.ones((len(starts), len(model.start))), [], []
     for t in range(len(steps) - 1, -1, -1):
@@ -122,7 +124,7 @@ def expected_counts(model: Model, symbols: np.ndarray, starts: np.ndarray, lengt
             ahead = later[:n] * odds / scale[:, None]
             counts.move[...] += steps[t - 1][1][:n].T @ ahead * model.move
             later[:n] = ahead @ model.move.T
-    counts.start[...] += weights[-1].sum(axis=0)
+    counts.start[...] += weights[-1][opens].sum(axis=0)
     seen, weights = np.concatenate(seen), np.concatenate(weights)
     for k in range(len(model.start)):
         counts.emit[:, k] += np.bincount(seen, weights[:, k], len(counts.emit))
@@ -145,8 +147,11 @@ def trained(sequences_table: DataFrame, frequency: np.ndarray, states: int, roun
             counts = Model(*(np.zeros_like(p) for p in model))
             for batch in batches:
                 symbols, starts, lengths, _ = sequences(batch, STRETCH)
-                for at in range(0, len(starts), AT_ONCE):
-                    expected_counts(model, symbols, starts[at : at + AT_ONCE], lengths[at : at + AT_ONCE], counts)
+                begins = np.cumsum(sizes := pc.list_value_length(batch.column("symbols")).to_numpy(zero_copy_only=False)) - sizes
+                opens = np.isin(starts, begins)
+                cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // SYMBOLS_AT_ONCE)) + 1
+                for a, b in zip([0, *cuts.tolist()], [*cuts.tolist(), len(starts)], strict=True):
+                    expected_counts(model, symbols, starts[a:b], lengths[a:b], opens[a:b], counts)
             table = np.vstack([counts.start[None], counts.move, counts.emit])
             used = np.flatnonzero(table.any(axis=1))
             yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(table[used, k]) for k in range(states))], names=["item", *columns])

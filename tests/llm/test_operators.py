@@ -277,3 +277,28 @@ def test_text_likelihood(docs, empty):
 def test_pipeline(spark):
     pieces = corpus_pipeline.run(spark, str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"))
     assert pieces.where("length > 0").count() > 0 and pieces.where("offset + length > 4096").count() == 0
+
+
+def test_expected_counts_add_up_over_slices():
+    rng = np.random.default_rng(3)
+    model = hidden_markov.Model(*(p / p.sum(axis=axis, keepdims=True) for p, axis in ((rng.random(3), 0), (rng.random((3, 3)), 1), (rng.random((7, 3)), 0))))
+    lengths = np.sort(rng.integers(1, 20, 30))[::-1]
+    symbols, starts, opens = rng.integers(0, 7, lengths.sum()), np.cumsum(lengths) - lengths, np.arange(30) % 3 == 0
+    whole, sliced = (hidden_markov.Model(*(np.zeros_like(p) for p in model)) for _ in range(2))
+    hidden_markov.expected_counts(model, symbols, starts, lengths, opens, whole)
+    for a in range(0, 30, 7):
+        hidden_markov.expected_counts(model, symbols, starts[a : a + 7], lengths[a : a + 7], opens[a : a + 7], sliced)
+    assert all(np.allclose(x, y) for x, y in zip(whole, sliced))
+    assert np.isclose(whole.start.sum(), opens.sum()) and np.isclose(whole.emit.sum(), lengths.sum()) and np.isclose(whole.move.sum(), (lengths - 1).sum())
+
+
+def test_word_counts_and_base_score(docs, texts):
+    rows = [(k, t) for k, t in texts.items()] + [(3, texts[3])]
+    tokens = {k: [*words_of((t or "").lower()), None] for k, t in rows}
+    learnt = Counter(w for k, _ in rows if zlib.crc32(str(k).encode()) % 5 != 1 for w in tokens[k])
+    total = sum(learnt.values())
+    for r in hidden_markov.text_likelihood(docs, rounds=1, n_frequent=20).collect():
+        own = tokens[r.doc_id]
+        base = sum(np.log10((learnt[w] + 0.5) / (total + 0.5 * (len(learnt) + 1))) for w in own)
+        assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(learnt[w] > 0 for w in own), total)
+        assert np.isclose(r.base_score, base)
