@@ -31,7 +31,6 @@ from statement_marts.llm.storage import stored
 from statement_marts.llm.text import documents, text_slices
 
 KEYS_AT_ONCE = 2_500_000  # counted together in a task
-ROWS_OUT = 200_000
 STOP = "."  # marks the end of a piece; no word holds a full stop
 
 
@@ -116,17 +115,26 @@ def unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, np.n
             yield shard.as_py(), lang.as_py(), np.array(vocabulary.as_py().split("\n"), dtype=object), np.frombuffer(codes.as_buffer(), "<i4")
 
 
-def local_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
-    """How often each phrase of the length after those known occurs in each
-    shard: shard, key and n, a row for each task or several."""
-    length = len(known.maps) + 1
+def locally_frequent(texts: DataFrame, known: PhraseFilter, support: int, bucket_bits: int) -> DataFrame:
+    """The keys of the phrases of the length after those known that occur at
+    least support times in one shard, shortened to 32 + bucket_bits bits.
 
-    def summed(shard: int, keys: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        found, n = np.unique(np.concatenate(keys), return_counts=True)
-        for i in range(0, len(found), ROWS_OUT):
-            part = found[i : i + ROWS_OUT].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(part), shard, np.int32)), pa.array(part), pa.array(n[i : i + ROWS_OUT])], names=["shard", "key", "n"])
+    A task sends its keys packed by their first bits, each as often as it
+    occurred but no more than support times, which is all that the sum needs.
+    A key shared by two phrases may only let a rare one through.
+    """
+    length, spare = len(known.maps) + 1, np.uint64(32 - bucket_bits)
+
+    def packed(shard: int, keys: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(keys) >> spare, return_counts=True)
+        sent = np.repeat(found, np.minimum(n, support))
+        buckets, starts = np.unique(sent >> np.uint64(32), return_index=True)
+        raw = sent.astype("<u4").tobytes()
+        ends = [*starts[1:].tolist(), len(sent)]
+        return pa.RecordBatch.from_arrays([
+            pa.array([shard] * len(buckets), pa.int32()), pa.array(buckets.astype(np.int64)),
+            pa.array([raw[4 * i : 4 * j] for i, j in zip(starts.tolist(), ends, strict=True)], pa.binary()),
+        ], names=["shard", "bucket", "keys"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = defaultdict(list)
@@ -134,11 +142,16 @@ def local_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
             *_, (_, keys) = phrases(lang, vocabulary, codes, known, length)
             waiting[shard].append(keys)
             if sum(map(len, waiting[shard])) > KEYS_AT_ONCE:
-                yield from summed(shard, waiting.pop(shard))
+                yield packed(shard, waiting.pop(shard))
         for shard, keys in waiting.items():
-            yield from summed(shard, keys)
+            yield packed(shard, keys)
+
+    def frequent(bucket: pa.Table) -> pa.Table:
+        found, n = np.unique(np.frombuffer(b"".join(bucket.column("keys").to_pylist()), "<u4"), return_counts=True)
+        first = np.uint64(bucket.column("bucket")[0].as_py()) << np.uint64(32)
+        return pa.table({"key": ((found[n >= support].astype(np.uint64) | first) << spare).view(np.int64)})
 
-    return texts.mapInArrow(count, "shard int, key long, n long")
+    return texts.mapInArrow(count, "shard int, bucket long, keys binary").groupBy("shard", "bucket").applyInArrow(frequent, "key long")
 
 
 def exact_counts(texts: DataFrame, known: PhraseFilter) -> DataFrame:
@@ -169,11 +182,11 @@ def frequent_phrases(texts: DataFrame, support: int, longest: int, shards: int,
     """lang, phrase and n of each phrase of up to longest words that occurs at
     least support times in its language."""
     n_words = texts.agg(F.sum("n_words")).first()[0] or 0
-    known = PhraseFilter(min(filter_bits, max(8, n_words.bit_length())))
-    local_support = -(-support // shards)
+    size = n_words.bit_length()
+    known = PhraseFilter(min(filter_bits, max(8, size)))
     for _ in range(longest):
-        local = local_counts(texts, known).groupBy("shard", "key").agg(F.sum("n").alias("n"))
-        known.add(local.where(F.col("n") >= local_support))
+        # About half a million words of the corpus fall to a bucket.
+        known.add(locally_frequent(texts, known, support=-(-support // shards), bucket_bits=min(32, max(4, size - 19))))
     return exact_counts(texts, known).where(F.col("n") >= support)
 
 
