@@ -23,9 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statement_marts.llm.storage import stored
-from statement_marts.llm.text import documents, lower_ascii, split_words
+from statement_marts.llm.text import documents
 
-HASH_SEED = 42  # that of Spark's xxhash64()
+HASH_SEED = 42
 # Training reads texts in stretches of this many symbols, and works on so many
 # symbols at a time.
 STRETCH, SYMBOLS_AT_ONCE = 512, 600_000
@@ -42,6 +42,27 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.coalesce(F.col(doc_id).cast("string"), F.lit("")).cast("binary")) % 5 == 1
 
 
+def split_texts(texts: pa.Array) -> tuple[pa.ListArray, pa.DictionaryArray, np.ndarray]:
+    """The words of each text, all of them coded, and the hash of each code's
+    word. Blank ends of a text give empty words."""
+    words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    coded = words.flatten().dictionary_encode()
+    return words, coded, np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+
+
+def word_counts(docs: DataFrame) -> DataFrame:
+    """word (its hash) and count of every distinct word."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, coded, hashes = split_texts(batch.column("text"))
+            n = np.bincount(coded.indices.to_numpy(zero_copy_only=False), minlength=len(hashes))
+            filled = pc.not_equal(coded.dictionary, "").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[filled]), pa.array(n[filled])], names=["word", "count"])
+
+    rows = docs.select(F.col("text").cast("string").alias("text"))
+    return rows.mapInArrow(count, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
+
+
 def encoded(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """uid, doc_id, held_out, symbols and rare (hashes of the words that
     aren't frequent) of every text. frequent holds sorted hashes; a word's
@@ -52,9 +73,7 @@ def encoded(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shipped.value, TaskContext.get().partitionId() << 40
         for batch in batches:
-            words = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(batch.column("text"), "")))
-            coded = words.flatten().dictionary_encode()
-            hashes = np.array([xxhash.xxh64_intdigest(w, HASH_SEED) for w in coded.dictionary.to_pylist()], np.uint64).view(np.int64)
+            words, coded, hashes = split_texts(batch.column("text"))
             at = np.searchsorted(known, hashes).clip(0, max(0, len(known) - 1))
             symbol = np.where(known[at] == hashes, at, len(known)) if len(known) else np.zeros(len(hashes), np.int64)
             index = coded.indices.to_numpy(zero_copy_only=False)
@@ -178,8 +197,7 @@ def text_likelihood(docs: DataFrame, states: int = 8, rounds: int = 5, n_frequen
     and further columns are ignored.
     """
     training = docs.where(~held_out())
-    words = training.select(F.explode(split_words(lower_ascii(F.coalesce("text", F.lit(""))))).alias("word"))
-    counts = stored(words.select(F.xxhash64("word").alias("word")).groupBy("word").count(), "word-counts")
+    counts = stored(word_counts(training), "word-counts")
     texts = training.count()
     n_words, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     frequent = counts.orderBy(F.desc("count"), "word").limit(n_frequent).toPandas().sort_values("word")
