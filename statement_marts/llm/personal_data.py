@@ -60,7 +60,7 @@ def plain(text: str) -> dict[str, list[Span]]:
         if m.end() - m.start() > 11 and 12 <= len(digits := NOT_DIGITS.sub("", m[0])) <= 19 and luhn(digits):
             found["card"].append(m.span())
     if "." in text:
-        found["ip"] = [m.span() for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+        found["ip"] = [m.span() for m in IP.finditer(text) if all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in m[0].split("."))]
     if "+" in text:
         found["phone"] = [m.span() for m in PHONE.finditer(text) if 9 <= len(NOT_DIGITS.sub("", m[0])) <= 15]
     return found

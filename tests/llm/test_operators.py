@@ -302,3 +302,8 @@ def test_word_counts_and_base_score(docs, texts):
         base = sum(np.log10((learnt[w] + 0.5) / (total + 0.5 * (len(learnt) + 1))) for w in own)
         assert (r.n_tokens, r.n_known, r.train_tokens) == (len(own), sum(learnt[w] > 0 for w in own), total)
         assert np.isclose(r.base_score, base)
+
+
+def test_address_with_thousands_of_zeros():
+    text = "at 10.0." + "0" * 5000 + ".7 and 10.0.0.256"
+    assert personal_data.plain(text)["ip"] == [(3, text.index(" and"))]
