@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import os
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -32,6 +33,8 @@ from statement_marts.llm.text import documents
 END_OF_TEXT = 2
 ROWS_AT_ONCE = 1000
 WORDS_AT_ONCE = 100
+# Letters that end in a mark once normalized, such as 'İ'. A full stop joins with marks.
+MARKED = "".join(c for c in map(chr, range(0x10000)) if c.isalpha() and not unicodedata.normalize("NFC", c).lower()[-1].isalpha())
 
 
 class WordTokenizer:
@@ -73,7 +76,7 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each text has."""
-        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([.,]+)(\s|$)", r"\1 \2\3")
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), rf"([^\PL{MARKED}])([.,]+)(\s|$)", r"\1 \2\3")
         words = pc.ascii_split_whitespace(apart)
         coded = words.flatten().dictionary_encode()
         vocabulary = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
