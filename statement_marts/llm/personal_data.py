@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
 
@@ -71,6 +72,9 @@ LOOKALIKES = str.maketrans(
     "АВЕКМНОРСТХУЅІЈаеорсухѕіјԁһԛԝΑΒΕΖΗΙΚΜΝΟΡΤΥΧορνι٫。․‐‑‒–−    ",
     "ABEKMHOPCTXYSIJaeopcyxsijdhqwABEZHIKMNOPTYXopvi...-----    ",
 ) | {0xFEE0 + c: c for c in range(0x21, 0x7F)} | {zero + d: 48 + d for zero in (0x660, 0x6F0, 0x966) for d in range(10)}
+# Mathematical and circled letters and digits, which Unicode itself equates.
+LOOKALIKES |= {c: ord(letter) for c in [*range(0x2460, 0x24EB), *range(0x1D400, 0x1D800)]
+               for letter in [unicodedata.normalize("NFKC", chr(c))] if len(letter) == 1 and letter.isascii()}
 LOOKALIKE = re.compile("[" + re.escape("".join(map(chr, LOOKALIKES))) + "­​-‍⁠﻿]")
 
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
@@ -84,6 +88,10 @@ REWRITES = re.compile(rf"""(?ix)
   | \b(?P<digit> {DIGIT})\b (?:[\s,-]+(?=(?:{DIGIT}|[0-9])\b))?
   | (?P<nothing> [­​-‍⁠﻿]+)
 """)
+# 'at' and 'dot' are also words of a sentence, so an address spelled with them
+# counts only if it ends as addresses do.
+SPELLED = re.compile(r"\s(?:at|dot)\s", re.IGNORECASE)
+ENDING = re.compile(r"\.(?:com|org|net|edu|gov|mil|int|info|biz|name|app|dev|[a-z]{2})$", re.IGNORECASE)
 STANDS_FOR = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
 
 
@@ -120,6 +128,8 @@ def disguised(text: str, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
     for kind, spans in plain(rewritten).items():
         for a, b in spans:
             start, end = source(a)[0], source(b - 1)[1]
+            if kind == "email" and SPELLED.search(text, start, end) and not ENDING.search(rewritten[a:b]):
+                continue
             if text[start:end] != rewritten[a:b] and not any(s <= start and end <= e for s, e in known[kind]):
                 found[kind].append((start, end))
     return found

@@ -12,6 +12,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -234,6 +235,8 @@ def test_archives_round_trip(spark):
     ("call plus one 415 555 2671", "", ["plus one 415 555 2671"]),
     ("card 4111 1111 1111 111 one", "", ["4111 1111 1111 111 one"]),
     ("host 10.0.0.one", "", ["10.0.0.one"]),
+    ("meet at noon dot the rest is fine", "", []),
+    ("\U0001d423\U0001d428\U0001d421\U0001d427@example.com", "", ["\U0001d423\U0001d428\U0001d421\U0001d427@example.com"]),
     ("look at example.com for one or two dots", "", []),
 ])
 def test_personal_data(text, plain, more):
@@ -307,3 +310,42 @@ def test_word_counts_and_base_score(docs, texts):
 def test_address_with_thousands_of_zeros():
     text = "at 10.0." + "0" * 5000 + ".7 and 10.0.0.256"
     assert personal_data.plain(text)["ip"] == [(3, text.index(" and"))]
+
+
+def test_personal_data_of_a_table(spark, empty):
+    """Made-up runs of digits, separators and letters against plain patterns."""
+    patterns = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else int("0246813579"[int(d)]) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def holds(kind: str, found: str) -> bool:
+        digits = re.sub("[^0-9]", "", found)
+        return {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in found.split(".")),
+                "card": 12 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    rng = random.Random(4)
+    pieces = [["1", "4", "07", "25", ".", "-", " ", "+", "@", "a", "x.y", "(", "4111 1111 1111 1111"], ["1.", "07.", "25.", "256.", "4", " "]]
+    texts = [None, "", *["".join(rng.choice(pieces[i % 2]) for _ in range(40)) for i in range(400)]]
+    texts.append(texts[5])
+    found = personal_data.find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == len(texts) and sum(r.n_card for r in found) > 20 and sum(r.n_ip for r in found) > 20
+    for r in found:
+        base = sorted((m.start(), i, m.end()) for i, (kind, p) in enumerate(patterns.items()) for m in re.finditer(p, texts[r.doc_id] or "") if holds(kind, m[0]))
+        listing = ",".join(f"{list(patterns)[i]}:{a}:{b}" for a, i, b in base)
+        assert r.base_sha256 == hashlib.sha256(listing.encode()).hexdigest()
+        assert [r.n_email, r.n_ip, r.n_card, r.n_phone] == [sum(i == k for _, i, _ in base) for k in range(4)]
+        assert set(listing.split(",")) - {""} <= set(r.spans.split(","))
+    assert personal_data.find_personal_data(empty).count() == 0
+
+
+def test_every_letter_before_a_full_stop():
+    definition = packing.word_tokenizer()
+    whole = Tokenizer.from_str(definition)
+    texts = [f"ab{c}. {c}, x" for c in map(chr, [*range(0x3400), *range(0xF900, 0x10000)]) if c.isalpha()] + ["BELEDİYESİ. BELEDİYESİ, İ..."]
+    ids, sizes = packing.WordTokenizer(definition).encode(pa.array(texts))
+    want = [e.ids for e in whole.encode_batch(texts, add_special_tokens=False)]
+    ends = np.cumsum(sizes)
+    assert [t for t, a, b, w in zip(texts, ends - sizes, ends, want, strict=True) if ids[a:b].tolist() != w] == []
