@@ -6,10 +6,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from statement_marts.operators import lineage, resubmissions, rule_drafts, scorecard
+from statement_marts.operators import (
+    amount_sources,
+    lineage,
+    resubmissions,
+    rule_drafts,
+    scorecard,
+    statement_lines,
+    tokens,
+    trailing_years,
+)
 from statement_marts.plans import extraction as X
 from statement_marts.plans.inbox_jobs import all_printed_figures, extraction_of_stored_tokens
 from statement_marts.sources.rules import rule_labels
+from statement_marts.sources.sinks import overwrite_table
 from statement_marts.sources.tables import RULE_ENTRIES_SCHEMA, new_run_folder, read_table
 
 
@@ -25,6 +35,28 @@ def run_bank_scorecard(spark: SparkSession, folder: str) -> DataFrame:
     return scorecard.bank_scorecard(all_printed_figures(spark, folder), read_table(spark, folder, "report_files"))
 
 
+def run_trailing_year_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """Income and returns over twelve months, comparable between quarters."""
+    return trailing_years.trailing_year_returns(run_bank_scorecard(spark, folder))
+
+
+def run_mart_amount_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each amount behind the marts is counted once, repeated or
+    taken from a wrong cell."""
+    path = f"{new_run_folder(spark, 'mart_amount_sources')}/lineage"
+    overwrite_table(run_fact_lineage(spark, folder), path)
+    return amount_sources.mart_amount_sources(spark.read.parquet(path), read_table(spark, folder, "report_files"))
+
+
+def run_statement_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Labels, dates and amounts of all lines of all delivered statements."""
+    delivered = read_table(spark, folder, "report_files").select("file_id")
+    path = f"{new_run_folder(spark, 'statement_lines')}/tokens"
+    overwrite_table(tokens.flatten_cells(read_table(spark, folder, "sheet_cells").join(delivered, "file_id", "left_semi")), path)
+    placed = spark.read.parquet(path)
+    return statement_lines.statement_lines(placed, tokens.sheet_headers(placed))
+
+
 def run_resubmission_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Cell by cell, what changed when a report was delivered again."""
     return resubmissions.resubmission_changes(read_table(spark, folder, "report_files"), read_table(spark, folder, "sheet_cells"))
