@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from statement_marts.operators.matching import select_matches
 from statement_marts.operators.rule_checks import rule_validation
 from statement_marts.plans.fact_jobs import read_bank_mart, write_bank_marts
-from statement_marts.plans.workbook_jobs import load_cleaned_workbooks, workbook_folder_to_marts
+from statement_marts.plans.workbook_jobs import load_cleaned_workbooks, load_workbook_folder, workbook_folder_to_marts
+from statement_marts.sources import workbooks
 from statement_marts.sources.rules import rule_labels
 from statement_marts.sources.tables import RULE_ENTRIES_SCHEMA
 from statement_marts.sources.workbooks import _number_text
@@ -69,6 +70,17 @@ def test_folder_with_broken_files_loads_the_rest_and_appends(spark, tmp_path):
     assert [r.TotalAssets for r in spark.table(names[1]).orderBy("Date").collect()] == [10.0, 4.8e15]
 
 
+def test_inbox_is_listed_once(spark, tmp_path, monkeypatch):
+    listed = []
+    listing = workbooks.workbook_files
+    monkeypatch.setattr(workbooks, "workbook_files", lambda *a, **k: listed.append(a) or listing(*a, **k))
+    build(tmp_path / "NordQ12025.xlsx", {"Assets": sheet("ASSETS", "2025-03-31", "2024-12-31", "Total assets", "7", "5")})
+    (tmp_path / "Nor.json").write_text(json.dumps({"NordQ12025.xlsx": RULES}))
+    table = f"staging_{uuid.uuid4().hex[:8]}"
+    assert load_workbook_folder(spark, str(tmp_path), str(tmp_path), table).count() == 0
+    assert spark.table(table).count() == 2 and len(listed) == 1
+
+
 def test_scan_of_one_sheet_with_many_matches(spark):
     at = (F.col("id") * 2).cast("int")
     text = F.lit("x")
