@@ -19,15 +19,16 @@ As Spark operations:
 2. K - 1 look-ahead columns (K = the most words any label has; a label of
    n words spans at most n tokens, since every piece holds a word) give each
    possible start its look-ahead. Only starts whose normal form is a word
-   prefix of a label are expanded, and their prefixes are joined to the
-   labels: these are the label candidates.
+   prefix of one of their sheet's labels are looked at further, and those
+   whose look-ahead spells a label are the label candidates.
 3. Which candidates the scan accepts depends on the last accepted one, so it
    walks along each sheet's candidates, sorted by start (a few per sheet,
    never the whole token stream).
 
 All steps but the walk work on the row-block partitions laid out by
 tokens.flatten_cells, with small per-block tables carrying what crosses a
-block boundary; the joins with rules use equi-keys.
+block boundary. The sheet's labels come with these tables, so no token is
+moved to find them.
 """
 
 from __future__ import annotations
@@ -52,13 +53,10 @@ def matchable_labels(rules: DataFrame) -> DataFrame:
             .select("file_name", "sheet", "label_norm", "indicator"))
 
 
-def label_prefixes(labels: DataFrame) -> DataFrame:
-    """Every word prefix of every label: the texts a label's first piece can
-    normalise to. (file_name, sheet, prefix)"""
-    words = F.split("label_norm", " ")
-    prefixes = F.transform(F.sequence(F.lit(1), F.size(words)),
-                           lambda j: F.array_join(F.slice(words, 1, j), " "))
-    return labels.select("file_name", "sheet", F.explode(prefixes).alias("prefix")).distinct()
+def sheet_labels(labels: DataFrame) -> DataFrame:
+    """(file_name, sheet, _labels): the labels of each sheet with their
+    indicators in one row, so that a sheet's tokens meet them where they are."""
+    return labels.groupBy("file_name", "sheet").agg(F.collect_set(F.struct("label_norm", "indicator")).alias("_labels"))
 
 
 def max_label_words(labels: DataFrame) -> int:
@@ -91,28 +89,31 @@ def with_amount_lookahead(body: DataFrame) -> DataFrame:
     return df.select(*body.columns, "norm", "is_amt", F.col("_a1").alias("a1"), F.col("_a2").alias("a2"))
 
 
-def amounts_after_blocks(lookahead: DataFrame) -> DataFrame:
-    """(file_id, sheet, block, _after): the first two amount tokens after
-    each block, from every block's own first two amounts (a small table)."""
-    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "a1", "a2"), F.col("pos"))
-    firsts = lookahead.groupBy(*BLOCK_KEY).agg(first.alias("f")).select(
-        *BLOCK_KEY,
+def block_summaries(with_next: DataFrame, k: int) -> DataFrame:
+    """(file_id, sheet, block, file_name, _after, _follow): the first two amount
+    tokens after each block, and the first pieces of the blocks after it, from
+    every block's own first ones (a small table)."""
+    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "a1", "a2",
+                              F.concat(F.array("_piece"), "_next").alias("head")), F.col("pos"))
+    firsts = with_next.groupBy(*BLOCK_KEY).agg(F.first("file_name").alias("file_name"), first.alias("f")).select(
+        *BLOCK_KEY, "file_name", F.col("f.head").alias("_head"),
         F.filter(F.when(F.col("f.is_amt"), F.array("f.me", "f.a1")).otherwise(F.array("f.a1", "f.a2")),
                  lambda x: x.isNotNull()).alias("_first2"))
     later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    return firsts.select(*BLOCK_KEY, F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2)
-                         .alias("_after"))
+    return firsts.select(
+        *BLOCK_KEY, "file_name",
+        F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2).alias("_after"),
+        F.slice(F.flatten(F.reverse(F.collect_list("_head").over(later))), 1, max(k - 1, 1)).alias("_follow"))
 
 
-def complete_amounts(rows: DataFrame, after: DataFrame) -> DataFrame:
+def complete_amounts(rows: DataFrame) -> DataFrame:
     """Replace block-local a1/a2 by the true next two amounts, taking the
-    missing ones from the amounts after the row's block."""
-    df = rows.join(after, BLOCK_KEY, "left")
+    missing ones from _after, the amounts after the row's block."""
     a1 = F.when(F.col("a1").isNotNull(), F.col("a1")).otherwise(F.try_element_at("_after", F.lit(1)))
     a2 = (F.when(F.col("a1").isNull(), F.try_element_at("_after", F.lit(2)))
           .when(F.col("a2").isNull(), F.try_element_at("_after", F.lit(1)))
           .otherwise(F.col("a2")))
-    return df.withColumns({"a1": a1, "a2": a2}).drop("_after")
+    return rows.withColumns({"a1": a1, "a2": a2}).drop("_after")
 
 
 # Stands for an amount token in a look-ahead; never equal to a normal form.
@@ -138,39 +139,27 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     w = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos"))
     piece = F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm"))
     lags = F.array(*[F.lag(piece, d).over(w) for d in range(1, k)]) if k > 1 else F.array().cast("array<string>")
-    with_next = body.select("file_id", "file_name", "sheet", "block", "pos", "norm", "a1", "a2",
+    with_next = body.select("file_id", "file_name", "sheet", "block", "pos", "token", "norm", "is_amt", "a1", "a2",
                             piece.alias("_piece"), F.array_compact(lags).alias("_next"))
-    heads = with_next.groupBy(*BLOCK_KEY).agg(
-        F.min_by(F.concat(F.array("_piece"), "_next"), F.col("pos")).alias("_head"))
-    later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    follow = heads.select(*BLOCK_KEY, F.slice(F.flatten(F.reverse(F.collect_list("_head").over(later))), 1, max(k - 1, 1))
-                          .alias("_follow"))
-    starts = with_next.join(
-        label_prefixes(labels).withColumnRenamed("prefix", "norm"),
-        ["file_name", "sheet", "norm"], "left_semi").join(follow, BLOCK_KEY, "left")
-    starts = complete_amounts(starts, amounts_after_blocks(body))
-    ahead_col = F.slice(F.concat(F.array("norm"), "_next", F.coalesce("_follow", F.array().cast("array<string>"))),
-                        1, k)
+    blocks = block_summaries(with_next, k).join(sheet_labels(labels), ["file_name", "sheet"]).drop("file_name")
+    begins = F.exists("_labels", lambda x: F.concat(x["label_norm"], F.lit(" ")).startswith(F.concat("norm", F.lit(" "))))
+    # Both sides read the same columns of the tokens, so Spark shuffles these once.
+    starts = complete_amounts(with_next.drop("token", "is_amt", "_piece").join(blocks, BLOCK_KEY).where(begins))
+    ahead_col = F.slice(F.concat(F.array("norm"), "_next", "_follow"), 1, k)
     stop = F.transform(F.slice(ahead_col, 2, max(k - 1, 1)), lambda p: F.coalesce(p == AMOUNT_MARK, F.lit(True)))
     first_stop = F.array_position(stop, True)
     usable = F.when(first_stop == 0, ahead_col).otherwise(F.slice(ahead_col, 1, first_stop))
     if k == 1:
         usable = F.slice(ahead_col, 1, 1)
-    prefixes = F.transform(
-        F.sequence(F.lit(1), F.size(usable)),
-        lambda j: F.struct((j - 1).alias("d"), F.array_join(F.slice(usable, 1, j), " ").alias("label_norm")),
-    )
-    tried = starts.select("file_id", "file_name", "sheet", F.col("pos").alias("start"), "a1", "a2",
-                          F.explode(prefixes).alias("p"))
-    tried = tried.select("file_id", "file_name", "sheet", "start", "a1", "a2", "p.d", "p.label_norm")
-    hits = tried.join(labels, ["file_name", "sheet", "label_norm"])
-    best = F.min_by(F.struct("d", "label_norm", "indicator"), F.col("d"))
+    runs = starts.withColumn("_usable", usable).withColumn("_runs", F.transform(
+        F.sequence(F.lit(1), F.size("_usable")), lambda j: F.array_join(F.slice("_usable", 1, j), " ")))
+    spelled = F.transform("_labels", lambda x: F.struct(
+        (F.array_position("_runs", x["label_norm"]) - 1).alias("d"), x["label_norm"].alias("label_norm"), x["indicator"].alias("indicator")))
     return (
-        hits.groupBy("file_id", "file_name", "sheet", "start")
-        .agg(best.alias("b"), F.first("a1").alias("a1"), F.first("a2").alias("a2"))
+        runs.withColumn("b", F.array_min(F.filter(spelled, lambda x: x["d"] >= 0))).where("b IS NOT NULL")
         .select(
-            "file_id", "file_name", "sheet", "start",
-            (F.col("start") + F.col("b.d")).cast("int").alias("end"),
+            "file_id", "file_name", "sheet", F.col("pos").alias("start"),
+            (F.col("pos") + F.col("b.d")).cast("int").alias("end"),
             "b.label_norm", "b.indicator",
             F.coalesce(F.col("a1.token"), F.lit("0")).alias("v1"),
             F.coalesce(F.col("a2.token"), F.lit("0")).alias("v2"),
