@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statement_marts.llm.storage import stored
-from statement_marts.llm.text import documents, let, lower_ascii, rows_where
+from statement_marts.functions.columns import let
+from statement_marts.llm.text import documents, lower_ascii, rows_where
 
 # ASCII characters that are neither digits nor lower-case letters.
 BETWEEN_WORDS = "".join(chr(c) for c in range(128) if not (chr(c).isdigit() or chr(c).islower()))

@@ -21,7 +21,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statement_marts.llm.text import documents, has_word, let
+from statement_marts.functions.columns import let
+from statement_marts.llm.text import documents, has_word
 
 # Notices by which texts commonly declare their licence.
 TEMPLATES = {

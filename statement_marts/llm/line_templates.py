@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statement_marts.llm.storage import stored
-from statement_marts.llm.text import SPACE, documents, has_word, let, rows_where
+from statement_marts.functions.columns import let
+from statement_marts.llm.text import SPACE, documents, has_word, rows_where
 
 # Lines of fewer tokens than MANY are told apart by two of RUNS runs, as one
 # would be a few common words; longer ones by one run of about four tokens. If a

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statement_marts.llm.text import documents, has_word, let, rows_where, split_words
+from statement_marts.functions.columns import let
+from statement_marts.llm.text import documents, has_word, rows_where, split_words
 
 SYMBOLS = "#*$%&|<>"
 

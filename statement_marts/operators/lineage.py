@@ -18,7 +18,7 @@ SHEET_KEY = ["file_id", "sheet"]
 def fact_lineage(matches: DataFrame, placed: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per fact that a load of these matches appends.
 
-    matches are the accepted line items with the positions of their amounts,
+    matches are the accepted line items with the cells of their amounts,
     placed the tokens with their row and col, headers the sheets' dates. slot 1
     is the first date and amount, slot 2 the second. label_row is the row where
     the label ends; value_row and value_col are NULL for a '0' that stands for a
@@ -26,29 +26,21 @@ def fact_lineage(matches: DataFrame, placed: DataFrame, headers: DataFrame) -> D
     row in the column of its date. lost is true if the fact is 0 although the
     text has another digit.
     """
-    dates = headers.where(F.col("status") == "ok").select(*SHEET_KEY, "date1", "date2")
+    # The header cell of a date is the token numbered as its slot.
+    columns = placed.where(F.col("pos").isin(1, 2)).groupBy(*SHEET_KEY).agg(
+        *[F.max(F.when(F.col("pos") == i, F.col("col"))).alias(f"date{i}_col") for i in (1, 2)])
+    dates = headers.where(F.col("status") == "ok").select(*SHEET_KEY, "date1", "date2").join(columns, SHEET_KEY)
 
     def slot(i: int) -> F.Column:
         return F.struct(F.lit(i).alias("slot"), F.col(f"date{i}").alias("Date"), F.col(f"v{i}").alias("text"),
-                        F.col(f"v{i}_pos").alias("value_pos"))
-
-    facts = matches.join(dates, SHEET_KEY).select(*SHEET_KEY, "seq", "indicator", "end", F.inline(F.array(slot(1), slot(2))))
-    # The cells that a fact needs are looked up together; the header cell of a
-    # date is the token numbered as its slot.
-    wanted = F.array(*[F.struct(F.lit(role).alias("role"), F.col(pos).alias("pos"))
-                       for role, pos in (("label", "end"), ("value", "value_pos"), ("date", "slot"))])
-    cell = {role: F.max(F.when(F.col("role") == role, F.struct("row", "col"))) for role in ("label", "value", "date")}
-    located = (
-        facts.select("*", F.inline(wanted))
-        .join(placed.select(*SHEET_KEY, "pos", "row", "col"), [*SHEET_KEY, "pos"], "left")
-        .groupBy(*SHEET_KEY, "seq", "slot", "indicator", "Date", "text")
-        .agg(*[c.alias(f"{role}_cell") for role, c in cell.items()])
-    )
+                        F.col(f"v{i}_row").alias("value_row"), F.col(f"v{i}_col").alias("value_col"), F.col(f"date{i}_col").alias("date_col"))
+
+    located = matches.join(dates, SHEET_KEY).select(*SHEET_KEY, "seq", "indicator", "label_row", F.inline(F.array(slot(1), slot(2))))
     amount = parse_amount("text")
-    right = (F.col("value_cell.row") == F.col("label_cell.row")) & (F.col("value_cell.col") == F.col("date_cell.col"))
+    right = (F.col("value_row") == F.col("label_row")) & (F.col("value_col") == F.col("date_col"))
     return located.select(
         *SHEET_KEY, "seq", "slot", F.col("indicator").alias("IndicatorName"), "Date", amount.alias("IndicatorValue"), "text",
-        F.col("label_cell.row").alias("label_row"), F.col("value_cell.row").alias("value_row"), F.col("value_cell.col").alias("value_col"),
+        "label_row", "value_row", "value_col",
         (~F.coalesce(right, F.lit(False))).alias("misplaced"),
         ((amount == 0) & F.col("text").rlike("[1-9]")).alias("lost"),
     )

@@ -35,16 +35,20 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statement_marts.functions.columns import let
 from statement_marts.functions.text import is_amount_token, normalize_label
 
 SHEET_KEY = ["file_id", "sheet"]
 BLOCK_KEY = ["file_id", "sheet", "block"]
+AMOUNT = ["pos", "token", "row", "col"]
 FIRST_BODY_POS = 3
 # Resume position meaning 'the sheet ends here'.
 END_OF_SHEET = 1 << 40
+# Texts that are their own normal form, as most cells of a statement are.
+PLAIN_NUMBER = "^[0-9]++( [0-9]++)*+$"
 
 
 def matchable_labels(rules: DataFrame) -> DataFrame:
@@ -54,9 +58,14 @@ def matchable_labels(rules: DataFrame) -> DataFrame:
 
 
 def sheet_labels(labels: DataFrame) -> DataFrame:
-    """(file_name, sheet, _labels): the labels of each sheet with their
-    indicators in one row, so that a sheet's tokens meet them where they are."""
-    return labels.groupBy("file_name", "sheet").agg(F.collect_set(F.struct("label_norm", "indicator")).alias("_labels"))
+    """(file_name, sheet, _labels, _begins): the labels of each sheet with
+    their indicators in one row, and the words they begin with (the first, the
+    first two, ...), so that a sheet's tokens meet them where they are."""
+    begins = F.transform(F.sequence(F.lit(1), F.size(F.split("label_norm", " "))),
+                         lambda n: F.call_function("substring_index", F.col("label_norm"), F.lit(" "), n))
+    return labels.withColumn("_begins", begins).groupBy("file_name", "sheet").agg(
+        F.collect_set(F.struct("label_norm", "indicator")).alias("_labels"),
+        F.array_distinct(F.flatten(F.collect_list("_begins"))).alias("_begins"))
 
 
 def max_label_words(labels: DataFrame) -> int:
@@ -67,7 +76,8 @@ def max_label_words(labels: DataFrame) -> int:
 
 def with_amount_lookahead(body: DataFrame) -> DataFrame:
     """Add norm, is_amt and a1/a2: the next two amount tokens after each
-    token within its row block, as struct(pos, token), NULL when missing.
+    token within its row block, as struct(pos, token, row, col), NULL when
+    missing.
 
     body carries the row block of each token (tokens.flatten_cells). Within
     a block, a running 'last non-null' in descending pos order sees exactly
@@ -77,30 +87,34 @@ def with_amount_lookahead(body: DataFrame) -> DataFrame:
     the block, for the rows that need them.
     """
     rev = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
-    df = body.withColumns({"norm": normalize_label("token"), "is_amt": is_amount_token("token")})
-    amount = F.when(F.col("is_amt"), F.struct("pos", "token"))
+    df = body.withColumn("is_amt", is_amount_token("token"))
+    amount = F.when(F.col("is_amt"), F.struct(*AMOUNT))
     df = df.withColumn("_a", F.last(amount, ignorenulls=True).over(rev))
-    pair = F.when(F.col("is_amt"), F.struct("pos", "token", F.col("_a").alias("next")))
+    pair = F.when(F.col("is_amt"), F.struct(*AMOUNT, F.col("_a").alias("next")))
     df = df.withColumn("_n", F.last(pair, ignorenulls=True).over(rev))
     df = df.withColumns({
-        "_a1": F.when(F.col("_n").isNotNull(), F.struct("_n.pos", "_n.token")),
+        "_a1": F.when(F.col("_n").isNotNull(), F.struct(*[f"_n.{c}" for c in AMOUNT])),
         "_a2": F.col("_n.next"),
     })
-    return df.select(*body.columns, "norm", "is_amt", F.col("_a1").alias("a1"), F.col("_a2").alias("a2"))
+    # Taken here, the normal forms needn't be shuffled for the windows above.
+    norm = F.when(F.col("token").rlike(PLAIN_NUMBER), F.col("token")).otherwise(normalize_label("token"))
+    return df.select(*body.columns, norm.alias("norm"), "is_amt", F.col("_a1").alias("a1"), F.col("_a2").alias("a2"))
 
 
-def block_summaries(with_next: DataFrame, k: int) -> DataFrame:
+def block_summaries(body: DataFrame, with_next: DataFrame, k: int) -> DataFrame:
     """(file_id, sheet, block, file_name, _after, _follow): the first two amount
     tokens after each block, and the first pieces of the blocks after it, from
-    every block's own first ones (a small table)."""
-    first = F.min_by(F.struct("is_amt", F.struct("pos", "token").alias("me"), "a1", "a2",
+    every later block's own first ones (a small table). No block comes before
+    block 0, so only the larger sheets are read for it."""
+    first = F.min_by(F.struct("is_amt", F.struct(*AMOUNT).alias("me"), "a1", "a2",
                               F.concat(F.array("_piece"), "_next").alias("head")), F.col("pos"))
-    firsts = with_next.groupBy(*BLOCK_KEY).agg(F.first("file_name").alias("file_name"), first.alias("f")).select(
-        *BLOCK_KEY, "file_name", F.col("f.head").alias("_head"),
+    firsts = with_next.where("block > 0").groupBy(*BLOCK_KEY).agg(first.alias("f")).select(
+        *BLOCK_KEY, F.col("f.head").alias("_head"),
         F.filter(F.when(F.col("f.is_amt"), F.array("f.me", "f.a1")).otherwise(F.array("f.a1", "f.a2")),
                  lambda x: x.isNotNull()).alias("_first2"))
+    blocks = body.select(*BLOCK_KEY, "file_name").distinct().join(firsts, BLOCK_KEY, "left")
     later = Window.partitionBy(*SHEET_KEY).orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
-    return firsts.select(
+    return blocks.select(
         *BLOCK_KEY, "file_name",
         F.slice(F.array_sort(F.flatten(F.collect_list("_first2").over(later))), 1, 2).alias("_after"),
         F.slice(F.flatten(F.reverse(F.collect_list("_head").over(later))), 1, max(k - 1, 1)).alias("_follow"))
@@ -126,8 +140,9 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     body: tokens from pos 3 of the sheets to scan, with file_name and block,
     after with_amount_lookahead. Returns one row per (file_id, sheet, start)
     with the shortest match: end, label_norm, indicator, and the amounts v1,
-    v2 and resume position that follow the end, with the amounts' own positions
-    v1_pos and v2_pos (NULL for a missing one).
+    v2 and resume position that follow the end. label_row is the row where the
+    label ends; v1_row, v1_col, v2_row and v2_col are the amounts' own cells
+    (NULL for a missing one).
 
     The look-ahead is k - 1 columns taken with lag() over the block in
     descending position, the order the amount look-up already sorted it in;
@@ -137,33 +152,42 @@ def label_candidates(body: DataFrame, labels: DataFrame, k: int) -> DataFrame:
     the two after the start: v1 and v2 come from the start row.
     """
     w = Window.partitionBy(*BLOCK_KEY).orderBy(F.desc("pos"))
-    piece = F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm"))
-    lags = F.array(*[F.lag(piece, d).over(w) for d in range(1, k)]) if k > 1 else F.array().cast("array<string>")
-    with_next = body.select("file_id", "file_name", "sheet", "block", "pos", "token", "norm", "is_amt", "a1", "a2",
+    piece = F.struct(F.when(F.col("is_amt"), F.lit(AMOUNT_MARK)).otherwise(F.col("norm")).alias("text"), "row")
+    lags = F.array(*[F.lag(piece, d).over(w) for d in range(1, k)]) if k > 1 else F.array().cast("array<struct<text:string,row:int>>")
+    with_next = body.select("file_id", "file_name", "sheet", "block", *AMOUNT, "norm", "is_amt", "a1", "a2",
                             piece.alias("_piece"), F.array_compact(lags).alias("_next"))
-    blocks = block_summaries(with_next, k).join(sheet_labels(labels), ["file_name", "sheet"]).drop("file_name")
-    begins = F.exists("_labels", lambda x: F.concat(x["label_norm"], F.lit(" ")).startswith(F.concat("norm", F.lit(" "))))
-    starts = complete_amounts(with_next.drop("token", "is_amt", "_piece").join(blocks, BLOCK_KEY).where(begins))
-    ahead_col = F.slice(F.concat(F.array("norm"), "_next", "_follow"), 1, k)
-    stop = F.transform(F.slice(ahead_col, 2, max(k - 1, 1)), lambda p: F.coalesce(p == AMOUNT_MARK, F.lit(True)))
-    first_stop = F.array_position(stop, True)
-    usable = F.when(first_stop == 0, ahead_col).otherwise(F.slice(ahead_col, 1, first_stop))
-    if k == 1:
-        usable = F.slice(ahead_col, 1, 1)
-    runs = starts.withColumn("_usable", usable).withColumn("_runs", F.transform(
-        F.sequence(F.lit(1), F.size("_usable")), lambda j: F.array_join(F.slice("_usable", 1, j), " ")))
-    spelled = F.transform("_labels", lambda x: F.struct(
-        (F.array_position("_runs", x["label_norm"]) - 1).alias("d"), x["label_norm"].alias("label_norm"), x["indicator"].alias("indicator")))
+    blocks = block_summaries(body, with_next, k).join(sheet_labels(labels), ["file_name", "sheet"]).drop("file_name")
+    starts = complete_amounts(with_next.drop("token", "col", "is_amt", "_piece").join(blocks, BLOCK_KEY)
+                              .where(F.array_contains("_begins", F.col("norm"))))
+
+    def usable(ahead: Column) -> Column:
+        """The pieces up to the first amount."""
+        stop = F.array_position(F.transform(ahead, lambda p: p["text"] == AMOUNT_MARK), True)
+        return F.when(stop == 0, ahead).otherwise(F.slice(ahead, 1, stop.cast("int") - 1))
+
+    def shortest(pieces: Column) -> Column:
+        """The label spelled by the fewest pieces, in an array; none if there is none."""
+        runs = F.transform(pieces, lambda _, j: F.array_join(F.slice(pieces["text"], 1, j + 1), " "))
+        spelled = let(runs, lambda r: F.transform("_labels", lambda x: F.struct(
+            F.array_position(r, x["label_norm"]).cast("int").alias("n"), x["label_norm"].alias("label_norm"), x["indicator"].alias("indicator"))))
+        best = F.array_min(F.filter(spelled, lambda x: x["n"] > 0))
+        return let(best, lambda b: F.when(b.isNotNull(), F.array(F.struct(b.alias("label"), F.get(pieces, b["n"] - 1)["row"].alias("row")))))
+
+    own = F.array(F.struct(F.col("norm").alias("text"), "row"))
+    following = F.slice(F.concat("_next", "_follow"), 1, k - 1) if k > 1 else F.array().cast("array<struct<text:string,row:int>>")
+    found = let(F.concat(own, let(following, usable)), shortest)
     return (
-        runs.withColumn("b", F.array_min(F.filter(spelled, lambda x: x["d"] >= 0))).where("b IS NOT NULL")
+        # exploded, not filtered: a filter would spell every label twice
+        starts.select("file_id", "file_name", "sheet", "pos", "a1", "a2", F.explode(found).alias("b"))
         .select(
             "file_id", "file_name", "sheet", F.col("pos").alias("start"),
-            (F.col("pos") + F.col("b.d")).cast("int").alias("end"),
-            "b.label_norm", "b.indicator",
+            (F.col("pos") + F.col("b.label.n") - 1).alias("end"),
+            "b.label.label_norm", "b.label.indicator",
             F.coalesce(F.col("a1.token"), F.lit("0")).alias("v1"),
             F.coalesce(F.col("a2.token"), F.lit("0")).alias("v2"),
             F.coalesce(F.col("a2.pos").cast("long") + 1, F.lit(END_OF_SHEET)).alias("resume"),
-            F.col("a1.pos").alias("v1_pos"), F.col("a2.pos").alias("v2_pos"),
+            F.col("b.row").alias("label_row"), F.col("a1.row").alias("v1_row"), F.col("a1.col").alias("v1_col"),
+            F.col("a2.row").alias("v2_row"), F.col("a2.col").alias("v2_col"),
         )
     )
 

@@ -40,17 +40,16 @@ def printed_figures(candidates: DataFrame, placed: DataFrame, headers: DataFrame
         *SHEET_KEY, "col", (F.col("pos") == 1).alias("is_current"),
         F.when(F.col("pos") == 1, F.col("date1")).otherwise(F.col("date2")).alias("date"),
         F.col("date1").alias("statement_date"))
+    # No number starts with a letter, and few labels start with anything else.
+    printed = placed.where(F.col("token") < "A").select(*SHEET_KEY, "row", "col", "token")
+    lines = candidates.select(*SHEET_KEY, "indicator", "start", F.col("label_row").alias("row"))
     figures = (
-        placed.select(*SHEET_KEY, "row", "col", printed_amount("token").alias("value"))
-        .where(F.col("value").isNotNull())
-        .join(columns, [*SHEET_KEY, "col"])
+        lines.join(printed, [*SHEET_KEY, "row"]).join(columns, [*SHEET_KEY, "col"])
+        .withColumn("value", printed_amount("token")).where(F.col("value").isNotNull())
     )
-    lines = candidates.select(*SHEET_KEY, "indicator", "start", F.col("end").alias("pos")).join(
-        placed.select(*SHEET_KEY, "pos", "row"), [*SHEET_KEY, "pos"])
     first = F.min_by(F.struct("date", "value", "statement_date"), "start")
     return (
-        lines.join(figures, [*SHEET_KEY, "row"])
-        .groupBy(*SHEET_KEY, "indicator", "is_current").agg(first.alias("f"))
+        figures.groupBy(*SHEET_KEY, "indicator", "is_current").agg(first.alias("f"))
         .select(*SHEET_KEY, "indicator", "is_current", "f.*")
     )
 

@@ -46,12 +46,12 @@ class Extraction:
         disk) while several outputs are written from them; the per-block
         summaries and the label look-ahead then read them once. Lost blocks
         are recomputed from their lineage."""
-        self.tokens.persist(StorageLevel.MEMORY_AND_DISK)
+        self.placed.persist(StorageLevel.MEMORY_AND_DISK)
         self.body.persist(StorageLevel.MEMORY_AND_DISK)
 
     def release(self) -> None:
         self.body.unpersist()
-        self.tokens.unpersist()
+        self.placed.unpersist()
         self.rule_sheets.unpersist()
 
 
@@ -80,7 +80,7 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
         placed = cells.sparkSession.read.schema(placed.schema).parquet(token_table)
     toks = placed.drop("row", "col")
     headers = tokens.sheet_headers(toks)
-    body = matching.with_amount_lookahead(toks.where(F.col("pos") >= matching.FIRST_BODY_POS))
+    body = matching.with_amount_lookahead(placed.where(F.col("pos") >= matching.FIRST_BODY_POS))
     candidates = matching.label_candidates(body, labels, k)
     matches = matching.select_matches(candidates)
     extracted = matches.join(

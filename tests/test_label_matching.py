@@ -20,3 +20,11 @@ def test_tokens_are_not_shuffled_by_label(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert rows == [(0, 1, "TotalAssets", "7", "5")]
     assert not [line for line in plan.splitlines() if "hashpartitioning(" in line and "norm#" in line.partition("hashpartitioning(")[2]]
+
+
+def test_each_start_is_spelled_once(spark):
+    cells = spark.createDataFrame([(1, "f", "A", i, 0, t) for i, t in enumerate(["", "", "", "Net", "income", "7"])], "file_id long, file_name string, sheet string, row int, col int, text string")
+    labels = spark.createDataFrame([("f", "A", "net income", "NetIncome"), ("f", "A", "net income of", "Other")], "file_name string, sheet string, label_norm string, indicator string")
+    found = label_candidates(with_amount_lookahead(flatten_cells(cells, ("file_name",))), labels, 3)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("array_join(") == 1
+    assert [(r.start, r.end, r.indicator, r.label_row, r.v1, r.v1_row, r.v2_row) for r in found.collect()] == [(3, 4, "NetIncome", 4, "7", 5, None)]
