@@ -1,11 +1,12 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
-Logistic regression over sparse counts of words and word pairs assigns each
-paragraph to a licence family or to none. It is trained on the families'
-template notices, whole and in parts, against paragraphs sampled from the
-corpus. The probability from which a family is believed is calibrated on
-paragraphs held out from training, and a prediction counts only if the
-paragraph also shares most of its wording with a template of that family.
+Logistic regression over the counts of the templates' words and word pairs
+assigns each paragraph to a licence family or to none. It is trained on the
+families' template notices, whole and in parts, against every paragraph of the
+texts without licence wording. The probability from which a family is believed
+is calibrated on all of these paragraphs, each judged by a model that was trained
+without it, and a prediction counts only if the paragraph also shares most of its
+wording with a template of that family.
 
 Each line is a paragraph. As notices are often wrapped, stretches of several
 lines that hold licence wording are classified like paragraphs, too.
@@ -15,8 +16,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark import StorageLevel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,38 +106,62 @@ def apart(notices: Column) -> Column:
         F.coalesce(F.get(kept, F.size(kept) - 1)["last"] >= n["first"], F.lit(False)), kept).otherwise(F.concat(kept, F.array(n))))
 
 
+def scored(model: LogisticRegressionModel, counted: DataFrame) -> DataFrame:
+    """counted with best, the highest probability of a family, and at, its place in FAMILIES from 1."""
+    odds = model.transform(counted).withColumn("odds", vector_to_array("probability"))
+    best = F.array_max(F.slice("odds", 2, len(FAMILIES) - 1))
+    return odds.withColumn("best", best).withColumn("at", F.array_position("odds", best).cast("int"))
+
+
+def train(notices: DataFrame, plain: DataFrame, false_alarms: float) -> tuple[LogisticRegressionModel, float]:
+    """The classifier, and the probability that at most a share of false_alarms
+    of the plain paragraphs exceeds.
+
+    notices has label and features, plain has features, n (how many paragraphs
+    have them) and half (0 or 1). Notices weigh as much as plain paragraphs
+    together, however many these are.
+    """
+    def fit(others: DataFrame) -> LogisticRegressionModel:
+        total = others.agg(F.sum("n")).first()[0] or 1
+        weighted = notices.withColumn("weight", F.lit(total / notices.count())).union(
+            others.select(F.lit(0.0), "features", F.col("n").cast("double")))
+        return LogisticRegression(maxIter=40, regParam=1e-4, weightCol="weight").fit(weighted)
+
+    unseen = [scored(fit(plain.where(F.col("half") != half)), plain.where(F.col("half") == half)) for half in (0, 1)]
+    # Rounded up, so that the percentile keeps few distinct values.
+    judged = unseen[0].select("best", "n").union(unseen[1].select("best", "n")).select((F.ceil(F.col("best") * 10000) / 10000).alias("best"), "n")
+    alarm = judged.agg(F.percentile("best", F.lit(1 - false_alarms), F.col("n"))).first()[0]
+    return fit(plain), alarm or 0.0
+
+
 def find_licenses(
-    docs: DataFrame, sampled: int = 4000, features: int = 1 << 16, min_overlap: float = 0.6, false_alarms: float = 0.001, max_lines: int = 8,
+    docs: DataFrame, min_overlap: float = 0.6, false_alarms: float = 0.001, max_lines: int = 8,
 ) -> DataFrame:
     """Licence notices in docs, which needs the columns doc_id and text: one
     row a notice with doc_id, paragraph (the place of its first line), family,
     probability and overlap (the share of the closest template's terms that it
     holds). A notice may be wrapped over max_lines lines.
 
-    sampled bounds the corpus paragraphs used for training and calibration;
-    every paragraph is classified. false_alarms is the share of held-out
-    paragraphs that may pass the calibrated probability.
+    The classifier is trained and calibrated when this is called. false_alarms
+    is the share of paragraphs without licence wording that may pass the
+    calibrated probability.
 
     Null and blank texts have no notices, nor has an empty table. Repeated
     rows give repeated results, and further columns are ignored.
     """
     spark = docs.sparkSession
-    counted = HashingTF(inputCol="terms", outputCol="features", numFeatures=features)
     notices = [(part, float(FAMILIES.index(family))) for family, texts in TEMPLATES.items() for text in texts for part in parts(text)]
+    known = spark.createDataFrame(notices, "content string, label double").select("label", terms(F.col("content")).alias("terms"))
+    vocabulary = sorted({t for row in known.collect() for t in row.terms})
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
     # Texts with licence wording are left out whole, as lines of a wrapped notice may lack it.
-    others = paragraphs(docs.where(~F.lower("text").rlike(WORDING))).where(F.length("content") > 0).select("content").limit(sampled).collect()
-    plain = [(r.content, 0.0) for r in others] or [("no corpus", 0.0)]
-    known = spark.createDataFrame(notices * 20 + plain[::2], "content string, label double")
-    model = LogisticRegression(maxIter=40, regParam=1e-4).fit(counted.transform(known.select("label", terms(F.col("content")).alias("terms"))))
-
-    def classified(df: DataFrame) -> DataFrame:
-        scored = model.transform(counted.transform(df.withColumn("terms", terms(F.col("content")))))
-        odds = scored.withColumn("odds", vector_to_array("probability"))
-        best = F.array_max(F.slice("odds", 2, len(FAMILIES) - 1))
-        return odds.withColumn("best", best).withColumn("at", F.array_position("odds", best).cast("int"))
-
-    held_out = spark.createDataFrame(plain[1::2] or plain, "content string, label double").select("content")
-    alarm = classified(held_out).agg(F.percentile("best", F.lit(1 - false_alarms))).first()[0]
+    others = paragraphs(docs.where(~F.lower("text").rlike(WORDING))).where(F.length("content") > 0).select(terms(F.col("content")).alias("terms"))
+    plain = (
+        counted.transform(others).groupBy("features").agg(F.count("*").alias("n"))
+        .withColumn("half", F.pmod(F.xxhash64(F.col("features").cast("string")), F.lit(2))).persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    model, alarm = train(counted.transform(known).select("label", "features"), plain, false_alarms)
+    plain.unpersist()
     believed = max(0.5, alarm)
 
     def overlap(family: str) -> Column:
@@ -145,7 +171,7 @@ def find_licenses(
 
     closest = F.coalesce(*[F.when(F.col("family") == f, overlap(f)) for f in TEMPLATES])
     notices = (
-        classified(stretches(docs, max_lines)).where(F.col("best") >= believed)
+        scored(model, counted.transform(stretches(docs, max_lines).withColumn("terms", terms(F.col("content"))))).where(F.col("best") >= believed)
         .select("row", "doc_id", "first", "last", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("at")).alias("family"), F.col("best").alias("probability"), "terms")
         .withColumn("overlap", closest).where(F.col("overlap") >= min_overlap)
     )

@@ -251,6 +251,16 @@ def test_licences(spark, docs):
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(900, 1, "MIT"), (901, 0, "Apache")}
 
 
+def test_licence_classifier_learns_from_every_paragraph(spark, monkeypatch):
+    # Made-up lines, more than a small sample would hold.
+    rows = spark.range(6000).selectExpr("id AS doc_id", "concat('of the ', repeat('work ', int(id % 7)), 'is free\\n\\nline ', id) AS text")
+    seen = []
+    train = licenses.train
+    monkeypatch.setattr(licenses, "train", lambda notices, plain, share: seen.append(plain.agg({"n": "sum"}).first()[0]) or train(notices, plain, share))
+    assert licenses.find_licenses(rows).count() == 0
+    assert seen == [12000]
+
+
 def test_wrapped_licences(spark, docs):
     mit, gpl = licenses.TEMPLATES["MIT"][2], licenses.TEMPLATES["GPL"][1]
     rows = [
