@@ -40,7 +40,7 @@ def sheet_window() -> Window:
 
 
 def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
-                  rows_per_block: int = ROWS_PER_BLOCK) -> DataFrame:
+                  rows_per_block: int = ROWS_PER_BLOCK, sheets: DataFrame | None = None) -> DataFrame:
     """(file_id, sheet, pos, token) for every distinct non-NULL cell, with
     the row block the cell sits in.
 
@@ -48,12 +48,15 @@ def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
     cell stays as an empty token. Columns named in carry (constant per
     sheet, such as file_name) are passed through. Exact repeats of a cell
     count once: they sit next to each other in the sorted block and are
-    dropped by comparing each cell with the previous one.
+    dropped by comparing each cell with the previous one. With sheets
+    (file_id, sheet and columns to add, one row each), only their tokens are
+    returned.
 
     A sheet is cut into blocks of rows_per_block rows, so even a sheet that
     holds a large share of all cells is spread over many tasks: pos is the
     cell's dense rank within its block plus the number of distinct cells in
     the sheet's earlier blocks (a prefix sum over a small per-block table).
+    The sheets to keep are joined to that table, so no cell is moved for them.
     """
     block = (F.col("row") / F.lit(rows_per_block)).cast("int")
     kept = (cells.where(F.col("text").isNotNull())
@@ -68,6 +71,9 @@ def flatten_cells(cells: DataFrame, carry: tuple[str, ...] = (),
     sizes = ranked.groupBy(*SHEET_KEY, "block").agg(F.max("_rank").alias("_n"))
     earlier = Window.partitionBy(*SHEET_KEY).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*SHEET_KEY, "block", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    if sheets is not None:
+        offsets = offsets.join(sheets, SHEET_KEY)
+        carry = (*carry, *[c for c in sheets.columns if c not in SHEET_KEY])
     return ranked.join(offsets, [*SHEET_KEY, "block"]).select(
         *SHEET_KEY, *carry, "block",
         (F.col("_off") + F.col("_rank") - 1).cast("int").alias("pos"),

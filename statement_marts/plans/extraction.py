@@ -3,8 +3,8 @@ cleaned sheets, typed facts and a quarantine of what was skipped.
 
 extract() builds the lazy plan for one set of inputs; the jobs in
 inbox_jobs decide what to store. The cells of sheets that are not routed
-for extraction are dropped by a join before any per-sheet work, so their
-cost is one scan.
+for extraction are dropped as soon as each sheet's blocks are gathered, so
+their cost is one scan and shuffle.
 """
 
 from __future__ import annotations
@@ -73,8 +73,7 @@ def extract(report_files: DataFrame, cells: DataFrame, rule_entries: DataFrame,
     labels = matching.matchable_labels(rules)
     k = matching.max_label_words(labels)
 
-    sheet_cells = cells.join(configured, ["file_id", "sheet"])
-    placed = tokens.flatten_cells(sheet_cells, carry=("file_name",), rows_per_block=rows_per_block)
+    placed = tokens.flatten_cells(cells, rows_per_block=rows_per_block, sheets=configured.distinct())
     if token_table:
         overwrite_table(placed, token_table)
         placed = cells.sparkSession.read.schema(placed.schema).parquet(token_table)
