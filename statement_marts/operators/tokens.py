@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from statement_marts.functions.columns import let
 from statement_marts.functions.dates import with_period_dates
 from statement_marts.functions.text import (
     is_amount_token,
@@ -195,21 +196,37 @@ def frequent_row_labels_approx(token_stream: DataFrame, k: int = 20, tracked: in
     )
 
 
-def content_fingerprints(cells: DataFrame) -> DataFrame:
-    """(file_id, cells, h1, h2): an order-free fingerprint of the set of
-    distinct (sheet, row, col, kind, text) of each file.
+def row_block() -> F.Column:
+    """place: the sheet and the block of rows a cell stands in."""
+    return F.struct("sheet", (F.col("row") / F.lit(ROWS_PER_BLOCK)).cast("int").alias("block")).alias("place")
 
-    h1 and h2 are sums of two independent 64-bit hashes over the distinct
-    cells, kept as exact decimals, so equal sets give equal fingerprints and
-    different sets collide with negligible probability. Each part is an
+
+def content_blocks(cells: DataFrame) -> DataFrame:
+    """(file_id, place, content): the distinct cells of each block of rows,
+    sorted, in one row."""
+    blocks = cells.where(F.col("file_id").isNotNull()).groupBy("file_id", row_block()).agg(
+        F.sort_array(F.collect_list(F.struct("row", "col", "kind", "text"))).alias("_all"))
+
+    def distinct(every: F.Column) -> F.Column:
+        return F.filter(every, lambda cell, i: (i == 0) | ~cell.eqNullSafe(F.get(every, i - 1)))
+
+    return blocks.select("file_id", "place", let(F.col("_all"), distinct).alias("content"))
+
+
+def content_fingerprints(blocks: DataFrame) -> DataFrame:
+    """(file_id, cells, h1, h2): an order-free fingerprint of the content
+    blocks of each file.
+
+    h1 and h2 are sums of two independent 64-bit hashes over the blocks, kept
+    as exact decimals, so equal contents give equal fingerprints and
+    different ones collide with negligible probability. Each part is an
     ordinary partial aggregate: no file's cells are gathered in one place.
     """
-    cols = ["sheet", "row", "col", "kind", F.col("text").isNull(), F.coalesce("text", F.lit(""))]
-    distinct_cells = cells.select("file_id", "sheet", "row", "col", "kind", "text").distinct()
-    h1 = F.xxhash64(*cols).cast("decimal(20,0)")
-    h2 = F.xxhash64(F.lit("second"), *cols).cast("decimal(20,0)")
-    return distinct_cells.groupBy("file_id").agg(
-        F.count("*").alias("cells"), F.sum(h1).alias("h1"), F.sum(h2).alias("h2"))
+    # A hash skips NULLs, so where they stand counts too.
+    cols = ["place", "content", F.transform("content", lambda c: c["text"].isNull())]
+    hashed = blocks.select("file_id", F.size("content").alias("n"), F.xxhash64(*cols).alias("h1"), F.xxhash64(F.lit("second"), *cols).alias("h2"))
+    return hashed.groupBy("file_id").agg(
+        F.sum("n").alias("cells"), *[F.sum(F.col(h).cast("decimal(20,0)")).alias(h) for h in ("h1", "h2")])
 
 
 def identical_workbooks(report_files: DataFrame, cells: DataFrame) -> DataFrame:
@@ -217,9 +234,11 @@ def identical_workbooks(report_files: DataFrame, cells: DataFrame) -> DataFrame:
 
     Files with equal fingerprints are candidates; the first received (then
     the smallest file_id) is the original, and the others count as copies
-    once every cell has been found in it.
+    once every block of cells has been found in it. The cells are shuffled
+    once; after that, only those of candidates move.
     """
-    fp = content_fingerprints(cells).join(
+    blocks = content_blocks(cells)
+    fp = content_fingerprints(blocks).join(
         report_files.select("file_id", "file_name", "received_at"), "file_id")
     key = ["cells", "h1", "h2"]
     groups = fp.groupBy(*key).agg(
@@ -227,14 +246,13 @@ def identical_workbooks(report_files: DataFrame, cells: DataFrame) -> DataFrame:
         F.min_by("file_id", F.struct("received_at", "file_id")).alias("original"))
     alike = fp.join(groups.where(F.col("_n") > 1), key)
 
-    place = ["sheet", "row", "col"]
-    value = F.struct("kind", "text")
-    content = cells.select("file_id", *place, value.alias("value")).distinct()
-    copied = content.join(alike.where("file_id <> original").select("file_id", "original", "cells"), "file_id")
-    source = content.select(F.col("file_id").alias("original"), *place, F.col("value").alias("source"))
+    # Joined to the blocks' keys first, the candidates meet each block where it is.
+    places = cells.select("file_id", row_block()).distinct()
+    content = blocks.join(places.join(alike.select("file_id", "original", "cells"), "file_id"), ["file_id", "place"])
+    source = content.where("file_id = original").select("original", "place", F.col("content").alias("source"))
     copies = (
-        copied.join(source, ["original", *place]).where(F.col("value").eqNullSafe(F.col("source")))
-        .groupBy("file_id", "original", "cells").agg(F.count("*").alias("_same")).where("_same = cells")
+        content.where("file_id <> original").join(source, ["original", "place"]).where(F.col("content") == F.col("source"))
+        .groupBy("file_id", "original", "cells").agg(F.sum(F.size("content")).alias("_same")).where("_same = cells")
     )
     confirmed = copies.select("file_id").union(copies.select("original")).distinct()
     return alike.join(confirmed, "file_id", "left_semi").select(
