@@ -15,21 +15,18 @@ from statement_marts.functions.text import parse_amount
 SHEET_KEY = ["file_id", "sheet"]
 
 
-def fact_lineage(matches: DataFrame, placed: DataFrame, headers: DataFrame) -> DataFrame:
+def fact_lineage(matches: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per fact that a load of these matches appends.
 
     matches are the accepted line items with the cells of their amounts,
-    placed the tokens with their row and col, headers the sheets' dates. slot 1
+    headers the sheets' dates with their columns. slot 1
     is the first date and amount, slot 2 the second. label_row is the row where
     the label ends; value_row and value_col are NULL for a '0' that stands for a
     missing amount. misplaced is false only if the amount lies on the label's
     row in the column of its date. lost is true if the fact is 0 although the
     text has another digit.
     """
-    # The header cell of a date is the token numbered as its slot.
-    columns = placed.where(F.col("pos").isin(1, 2)).groupBy(*SHEET_KEY).agg(
-        *[F.max(F.when(F.col("pos") == i, F.col("col"))).alias(f"date{i}_col") for i in (1, 2)])
-    dates = headers.where(F.col("status") == "ok").select(*SHEET_KEY, "date1", "date2").join(columns, SHEET_KEY)
+    dates = headers.where(F.col("status") == "ok").select(*SHEET_KEY, "date1", "date2", "date1_col", "date2_col")
 
     def slot(i: int) -> F.Column:
         return F.struct(F.lit(i).alias("slot"), F.col(f"date{i}").alias("Date"), F.col(f"v{i}").alias("text"),

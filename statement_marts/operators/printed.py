@@ -31,22 +31,21 @@ def printed_figures(candidates: DataFrame, placed: DataFrame, headers: DataFrame
     """The current and the comparative figure of each indicator in a sheet.
 
     candidates are the places of labels, placed the tokens with their row and
-    col, headers the sheets' dates. Returns file_id, sheet, indicator,
+    col, headers the sheets' dates with their columns. Returns file_id, sheet, indicator,
     is_current, date, value and statement_date (the sheet's first date). If
     an indicator has several lines, the first one with a figure counts.
     """
-    dates = headers.where(F.col("status") == "ok").select(*SHEET_KEY, "date1", "date2")
-    columns = placed.where(F.col("pos").isin(1, 2)).join(dates, SHEET_KEY).select(
-        *SHEET_KEY, "col", (F.col("pos") == 1).alias("is_current"),
-        F.when(F.col("pos") == 1, F.col("date1")).otherwise(F.col("date2")).alias("date"),
-        F.col("date1").alias("statement_date"))
+    def column(i: int) -> Column:
+        return F.struct(F.lit(i == 1).alias("is_current"), F.col(f"date{i}").alias("date"), F.col(f"date{i}_col").alias("col"))
+
+    dates = headers.where(F.col("status") == "ok").select(
+        *SHEET_KEY, F.col("date1").alias("statement_date"), F.array(column(1), column(2)).alias("_columns"))
+    places = candidates.join(dates, SHEET_KEY).select(
+        *SHEET_KEY, "indicator", "start", F.col("label_row").alias("row"), "statement_date", F.inline("_columns"))
     # No number starts with a letter, and few labels start with anything else.
     printed = placed.where(F.col("token") < "A").select(*SHEET_KEY, "row", "col", "token")
-    lines = candidates.select(*SHEET_KEY, "indicator", "start", F.col("label_row").alias("row"))
-    figures = (
-        lines.join(printed, [*SHEET_KEY, "row"]).join(columns, [*SHEET_KEY, "col"])
-        .withColumn("value", printed_amount("token")).where(F.col("value").isNotNull())
-    )
+    figures = (places.join(printed, [*SHEET_KEY, "row", "col"])
+               .withColumn("value", printed_amount("token")).where(F.col("value").isNotNull()))
     first = F.min_by(F.struct("date", "value", "statement_date"), "start")
     return (
         figures.groupBy(*SHEET_KEY, "indicator", "is_current").agg(first.alias("f"))

@@ -17,7 +17,7 @@ from statement_marts.operators import (
     trailing_years,
 )
 from statement_marts.plans import extraction as X
-from statement_marts.plans.inbox_jobs import all_printed_figures, extraction_of_stored_tokens
+from statement_marts.plans.inbox_jobs import all_printed_figures, plan_extraction
 from statement_marts.sources.rules import rule_labels
 from statement_marts.sources.sinks import overwrite_table
 from statement_marts.sources.tables import RULE_ENTRIES_SCHEMA, new_run_folder, read_table
@@ -26,8 +26,8 @@ from statement_marts.sources.tables import RULE_ENTRIES_SCHEMA, new_run_folder,
 def run_fact_lineage(spark: SparkSession, folder: str) -> DataFrame:
     """Every fact that a load of the inbox appends, with its cell and whether
     the amount was taken from a wrong place or lost."""
-    ex = extraction_of_stored_tokens(spark, folder, "fact_lineage")
-    return lineage.fact_lineage(ex.matches, ex.placed, ex.headers)
+    ex = plan_extraction(spark, folder)
+    return lineage.fact_lineage(ex.matches, ex.headers)
 
 
 def run_bank_scorecard(spark: SparkSession, folder: str) -> DataFrame:

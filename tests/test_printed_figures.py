@@ -8,6 +8,7 @@ import json
 
 from statement_marts.operators.printed import printed_amount, printed_figures, restated_comparatives
 from statement_marts.plans import extraction as X
+from statement_marts.plans.inbox_jobs import run_restated_comparatives
 from statement_marts.sources.tables import REPORT_FILES_SCHEMA, RULE_ENTRIES_SCHEMA, SHEET_CELLS_SCHEMA
 
 SHEET = "Assets"
@@ -66,3 +67,8 @@ def test_restated_comparatives(spark):
     ])
     rows = [tuple(r) for r in restated_comparatives(found, files).collect()]
     assert rows == [("Nord", SHEET, "TA", dt.date(2024, 12, 31), 1, 2, 900.0, 950.0)]
+
+
+def test_cells_are_read_once_to_compare_figures(spark, small):
+    read = run_restated_comparatives(spark, small).inputFiles()
+    assert read and not [path for path in read if "sheet_cells" in path]
