@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from statement_marts.operators.reports import is_workbook_name
 from statement_marts.operators.routing import accepted_reports
 from statement_marts.plans.fact_jobs import rebuild_marts
-from statement_marts.plans.inbox_jobs import load_reports
+from statement_marts.plans.inbox_jobs import cells_of, load_reports, split_cells
 from statement_marts.sources import staging
 from statement_marts.sources.tables import FACT_COLUMNS, new_run_folder, read_table
 
@@ -37,7 +37,7 @@ def run_inbox_job(spark: SparkSession, report_files: DataFrame, cells: DataFrame
     """
     staging.create_staging_table(spark, tables.staging)
     before = spark.table(tables.staging).count()
-    own_cells = cells.join(report_files.select("file_id"), "file_id", "left_semi")
+    own_cells = cells_of(report_files, cells)
     load_reports(spark, report_files, own_cells, rule_entries, tables.staging, new_run_folder(spark, "inbox_run"))
     spark.catalog.refreshTable(tables.staging)
     staged = spark.table(tables.staging)
@@ -59,8 +59,10 @@ def run_successive_inbox_runs(spark: SparkSession, folder: str) -> DataFrame:
     report_files, cells, rule_entries = (read_table(spark, folder, t) for t in ("report_files", "sheet_cells", "rule_entries"))
     received = F.year("received_at")
     years = [r[0] for r in report_files.select(received.alias("year")).distinct().orderBy("year").collect()]
+    arrivals = report_files.select("file_id", received.alias("_year"))
+    split = split_cells(cells, arrivals, "_year", f"{new_run_folder(spark, 'successive_inbox_runs')}/cells")
     for year in years:
-        run_inbox_job(spark, report_files.where(received == year), cells, rule_entries, tables, year)
+        run_inbox_job(spark, report_files.where(received == year), split.where(F.col("_year") == year).drop("_year"), rule_entries, tables, year)
     if not years:
         return spark.createDataFrame([], "year int, reports long, accepted long, facts_added long, staging_rows long, mart_rows long")
     return spark.table(tables.runs)
